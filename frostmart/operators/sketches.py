@@ -17,14 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 
-def _reduce(summary: pd.Series, k: int) -> pd.Series:
-    if len(summary) <= k:
-        return summary
-    cut = summary.nlargest(k + 1).iloc[-1]
-    lowered = summary - cut
-    return lowered[lowered > 0]
-
-
 def partition_summaries(df: DataFrame, keys: Sequence[str], weight: str, k: int) -> DataFrame:
     """One Misra-Gries summary of at most k counters per input partition."""
     keys = list(keys)
@@ -34,17 +26,30 @@ def partition_summaries(df: DataFrame, keys: Sequence[str], weight: str, k: int)
     )
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="float64")
+        # Self-contained so that executors need only pandas to run it.
+        def reduce(summary: pd.Series) -> pd.Series:
+            if len(summary) <= k:
+                return summary
+            cut = summary.nlargest(k + 1).iloc[-1]
+            lowered = summary - cut
+            return lowered[lowered > 0]
+
+        null_mark = "\u0000"
+        summary = None
         for batch in batches:
             batch = batch[batch[weight].notna()]
             if batch.empty:
                 continue
-            local = batch.groupby(keys, dropna=False)[weight].sum().astype("float64")
-            summary = _reduce(summary.add(local, fill_value=0.0), k)
-        if summary.empty:
+            batch = batch.astype({c: "object" for c in keys}).fillna({c: null_mark for c in keys})
+            local = batch.groupby(keys)[weight].sum().astype("float64")
+            summary = local if summary is None else summary.add(local, fill_value=0.0)
+            summary = reduce(summary)
+        if summary is None or summary.empty:
             return
         out = summary.reset_index()
         out.columns = keys + ["_w"]
+        for c in keys:
+            out[c] = out[c].where(out[c] != null_mark, None)
         yield out
 
     return df.select(*keys, weight).mapInPandas(summarize, schema)

@@ -1,0 +1,8 @@
+-- Average ticket per product.
+SELECT produto,
+       CASE WHEN count(receita_brl) = 0 THEN NULL ELSE
+         sign(sum(CAST(round(receita_brl * 100) AS HUGEINT)))
+         * ((2 * abs(sum(CAST(round(receita_brl * 100) AS HUGEINT))) + count(receita_brl)) // (2 * count(receita_brl)))
+         / 100.0 END AS ticket_medio_brl,
+       CAST(count(*) AS BIGINT) AS transacoes
+FROM stg_vendas GROUP BY produto

@@ -1,0 +1,7 @@
+-- Mean daily revenue per store and band, rounded half away from zero.
+SELECT loja_id, faixa_temperatura, CAST(count(*) AS BIGINT) AS dias,
+       CASE WHEN count(receita_total_brl) = 0 THEN NULL ELSE
+         sign(sum(CAST(round(receita_total_brl * 100) AS HUGEINT)))
+         * ((2 * abs(sum(CAST(round(receita_total_brl * 100) AS HUGEINT))) + count(receita_total_brl))
+            // (2 * count(receita_total_brl))) / 100.0 END AS receita_media_diaria_brl
+FROM mart_vendas_clima GROUP BY loja_id, faixa_temperatura

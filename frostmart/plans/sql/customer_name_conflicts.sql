@@ -1,0 +1,4 @@
+-- Customer ids with more than one distinct name.
+SELECT cliente_id, CAST(count(DISTINCT nome_cliente) AS BIGINT) AS nomes, min(nome_cliente) AS nome_escolhido
+FROM stg_vendas WHERE cliente_id IS NOT NULL AND nome_cliente IS NOT NULL
+GROUP BY cliente_id HAVING count(DISTINCT nome_cliente) >= 2

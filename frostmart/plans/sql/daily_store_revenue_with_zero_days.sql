@@ -1,0 +1,12 @@
+-- Rows and revenue for every store and day of the window, zero where none.
+WITH grid AS (
+  SELECT s.loja_id, CAST(d.data AS DATE) AS data
+  FROM (SELECT DISTINCT loja_id FROM stg_vendas WHERE loja_id IS NOT NULL) s
+  CROSS JOIN (SELECT unnest(generate_series(DATE '2026-06-01', DATE '2026-09-01', INTERVAL 1 DAY)) AS data) d
+), daily AS (
+  SELECT loja_id, data_venda AS data, count(*) AS n, sum(CAST(round(receita_brl * 100) AS HUGEINT)) AS cents
+  FROM stg_vendas WHERE loja_id IS NOT NULL AND data_venda IS NOT NULL GROUP BY loja_id, data_venda
+)
+SELECT g.loja_id, g.data, CAST(coalesce(d.n, 0) AS BIGINT) AS transacoes,
+       coalesce(d.cents, 0) / 100.0 AS receita_total_brl
+FROM grid g LEFT JOIN daily d USING (loja_id, data)

@@ -1,0 +1,4 @@
+-- Raw rows, staged rows and removed repeats.
+SELECT CAST(r AS BIGINT) AS linhas_raw, CAST(s AS BIGINT) AS linhas_staging, CAST(r - s AS BIGINT) AS duplicatas_removidas
+FROM (SELECT (SELECT count(*) FROM vendas_historico) + (SELECT count(*) FROM vendas_recentes) AS r,
+             (SELECT count(*) FROM stg_vendas) AS s)

@@ -1,0 +1,4 @@
+-- Distinct identified customers and rows per store and day.
+SELECT data_venda, loja_id, CAST(count(DISTINCT cliente_id) AS BIGINT) AS clientes_distintos,
+       CAST(count(*) AS BIGINT) AS transacoes
+FROM stg_vendas GROUP BY data_venda, loja_id

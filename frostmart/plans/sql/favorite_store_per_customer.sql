@@ -1,0 +1,5 @@
+-- Store with the most purchases per identified customer.
+SELECT cliente_id, loja_id AS loja_favorita, CAST(n AS BIGINT) AS compras_na_loja FROM (
+  SELECT cliente_id, loja_id, count(*) AS n,
+         row_number() OVER (PARTITION BY cliente_id ORDER BY count(*) DESC, loja_id ASC NULLS LAST) AS rn
+  FROM stg_vendas WHERE cliente_id IS NOT NULL GROUP BY cliente_id, loja_id) WHERE rn = 1

@@ -1,0 +1,2 @@
+-- Staged sales with suspicious units.
+SELECT * FROM stg_vendas WHERE unidades_suspeitas

@@ -1,0 +1,7 @@
+-- Customers averaging above 50 and their commonest favourite store.
+WITH h AS (SELECT * FROM mart_clientes WHERE ticket_medio_brl > 50),
+c AS (SELECT loja_favorita, count(*) AS n FROM h WHERE loja_favorita IS NOT NULL GROUP BY loja_favorita),
+b AS (SELECT * FROM c ORDER BY n DESC, loja_favorita LIMIT 1)
+SELECT CAST((SELECT count(*) FROM h) AS BIGINT) AS clientes,
+       (SELECT loja_favorita FROM b) AS loja_mais_comum,
+       CAST(coalesce((SELECT n FROM b), 0) AS BIGINT) AS clientes_na_loja

@@ -1,0 +1,9 @@
+-- Mean revenue of hot days over cold days per store.
+WITH s AS (
+  SELECT loja_id, avg(CASE WHEN temp_max_c >= 28 THEN receita_total_brl END) AS media_quente,
+         avg(CASE WHEN temp_max_c < 20 THEN receita_total_brl END) AS media_fria
+  FROM mart_vendas_clima WHERE temp_max_c IS NOT NULL GROUP BY loja_id
+)
+SELECT loja_id, media_quente, media_fria,
+       CASE WHEN media_fria IS NULL OR media_fria = 0 THEN NULL ELSE media_quente / media_fria END AS uplift
+FROM s

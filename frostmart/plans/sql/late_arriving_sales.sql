@@ -1,0 +1,5 @@
+-- Recent-export sales dated before 2026-08-28, staged on their own.
+WITH r AS (SELECT * FROM stage_recent_only)
+SELECT data_venda, CAST(count(*) AS BIGINT) AS linhas, CAST(count(DISTINCT loja_id) AS BIGINT) AS lojas,
+       sum(CAST(round(receita_brl * 100) AS HUGEINT)) / 100.0 AS receita_total_brl
+FROM r WHERE data_venda < DATE '2026-08-28' GROUP BY data_venda

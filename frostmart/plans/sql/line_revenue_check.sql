@@ -1,0 +1,5 @@
+-- Sales whose revenue differs from units times price at cent precision.
+SELECT *, round(unidades_vendidas * round(preco_unitario * 100)) / 100.0 AS receita_esperada
+FROM stg_vendas
+WHERE unidades_vendidas IS NOT NULL AND preco_unitario IS NOT NULL AND receita_brl IS NOT NULL
+  AND CAST(round(receita_brl * 100) AS HUGEINT) <> CAST(unidades_vendidas AS HUGEINT) * CAST(round(preco_unitario * 100) AS HUGEINT)

@@ -1,0 +1,18 @@
+-- Per identified customer: least name, favourite store, purchases, revenue, ticket.
+WITH per_store AS (
+  SELECT cliente_id, loja_id, count(*) AS n
+  FROM stg_vendas WHERE cliente_id IS NOT NULL GROUP BY cliente_id, loja_id
+), fav AS (
+  SELECT cliente_id, loja_id AS loja_favorita FROM (
+    SELECT *, row_number() OVER (PARTITION BY cliente_id ORDER BY n DESC, loja_id ASC NULLS LAST) AS rn
+    FROM per_store) WHERE rn = 1
+), tot AS (
+  SELECT cliente_id, min(nome_cliente) AS nome_cliente, count(*) AS qtd_compras,
+         sum(CAST(round(receita_brl * 100) AS HUGEINT)) AS cents, count(receita_brl) AS nr
+  FROM stg_vendas WHERE cliente_id IS NOT NULL GROUP BY cliente_id
+)
+SELECT t.cliente_id, t.nome_cliente, f.loja_favorita, CAST(t.qtd_compras AS BIGINT) AS qtd_compras,
+       t.cents / 100.0 AS receita_total_brl,
+       CASE WHEN t.nr = 0 THEN NULL ELSE sign(t.cents) * ((2 * abs(t.cents) + t.nr) // (2 * t.nr)) / 100.0 END
+         AS ticket_medio_brl
+FROM tot t JOIN fav f USING (cliente_id)

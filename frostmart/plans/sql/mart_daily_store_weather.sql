@@ -1,0 +1,15 @@
+-- Daily store metrics with weather; money in integer cents, mean rounded half away from zero.
+SELECT data_venda, loja_id, cidade,
+       CAST(count(*) AS BIGINT) AS qtd_transacoes,
+       CAST(count(DISTINCT cliente_id) AS BIGINT) AS clientes_distintos,
+       CAST(sum(unidades_vendidas) AS BIGINT) AS unidades_vendidas,
+       sum(CAST(round(receita_brl * 100) AS HUGEINT)) / 100.0 AS receita_total_brl,
+       CASE WHEN count(receita_brl) = 0 THEN NULL ELSE
+         sign(sum(CAST(round(receita_brl * 100) AS HUGEINT)))
+         * ((2 * abs(sum(CAST(round(receita_brl * 100) AS HUGEINT))) + count(receita_brl)) // (2 * count(receita_brl)))
+         / 100.0 END AS ticket_medio_brl,
+       temp_max_c, temp_min_c, precipitacao_mm,
+       CASE WHEN temp_max_c < 20 THEN '< 20C' WHEN temp_max_c < 28 THEN '20-28C' ELSE '> 28C' END
+         AS faixa_temperatura
+FROM sales_with_weather
+GROUP BY data_venda, loja_id, cidade, temp_max_c, temp_min_c, precipitacao_mm

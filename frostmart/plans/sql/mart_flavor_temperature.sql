@@ -1,0 +1,6 @@
+-- Units and revenue per product, flavour and band.
+SELECT produto, sabor, faixa_temperatura,
+       CAST(sum(unidades_vendidas) AS BIGINT) AS unidades_vendidas,
+       sum(CAST(round(receita_brl * 100) AS HUGEINT)) / 100.0 AS receita_total_brl
+FROM sales_with_weather
+GROUP BY produto, sabor, faixa_temperatura

@@ -1,0 +1,17 @@
+-- Missing values per staged column.
+SELECT coluna, CAST(faltando AS BIGINT) AS faltando, CAST((SELECT count(*) FROM stg_vendas) AS BIGINT) AS total FROM (
+  SELECT 'data_venda' AS coluna, count(*) FILTER (WHERE data_venda IS NULL) AS faltando FROM stg_vendas
+  UNION ALL SELECT 'loja_id', count(*) FILTER (WHERE loja_id IS NULL OR loja_id = '') FROM stg_vendas
+  UNION ALL SELECT 'cidade', count(*) FILTER (WHERE cidade IS NULL OR cidade = '') FROM stg_vendas
+  UNION ALL SELECT 'cliente_id', count(*) FILTER (WHERE cliente_id IS NULL OR cliente_id = '') FROM stg_vendas
+  UNION ALL SELECT 'nome_cliente', count(*) FILTER (WHERE nome_cliente IS NULL OR nome_cliente = '') FROM stg_vendas
+  UNION ALL SELECT 'idade_cliente', count(*) FILTER (WHERE idade_cliente IS NULL) FROM stg_vendas
+  UNION ALL SELECT 'genero_cliente', count(*) FILTER (WHERE genero_cliente IS NULL OR genero_cliente = '') FROM stg_vendas
+  UNION ALL SELECT 'produto', count(*) FILTER (WHERE produto IS NULL OR produto = '') FROM stg_vendas
+  UNION ALL SELECT 'sabor', count(*) FILTER (WHERE sabor IS NULL OR sabor = '') FROM stg_vendas
+  UNION ALL SELECT 'unidades_vendidas', count(*) FILTER (WHERE unidades_vendidas IS NULL) FROM stg_vendas
+  UNION ALL SELECT 'preco_unitario', count(*) FILTER (WHERE preco_unitario IS NULL) FROM stg_vendas
+  UNION ALL SELECT 'receita_brl', count(*) FILTER (WHERE receita_brl IS NULL) FROM stg_vendas
+  UNION ALL SELECT 'forma_pagamento', count(*) FILTER (WHERE forma_pagamento IS NULL OR forma_pagamento = '') FROM stg_vendas
+  UNION ALL SELECT 'unidades_suspeitas', count(*) FILTER (WHERE unidades_suspeitas IS NULL) FROM stg_vendas
+)

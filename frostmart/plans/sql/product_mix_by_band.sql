@@ -1,0 +1,8 @@
+-- Share of units per product within each band.
+WITH s AS (
+  SELECT faixa_temperatura, produto, CAST(sum(unidades_vendidas) AS BIGINT) AS unidades_vendidas
+  FROM mart_sabor_temperatura GROUP BY faixa_temperatura, produto
+)
+SELECT *, CASE WHEN sum(unidades_vendidas) OVER (PARTITION BY faixa_temperatura) = 0 THEN NULL
+               ELSE unidades_vendidas / sum(unidades_vendidas) OVER (PARTITION BY faixa_temperatura) END AS participacao
+FROM s

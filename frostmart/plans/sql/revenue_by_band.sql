@@ -1,0 +1,7 @@
+-- Revenue per band, all three bands in cold-to-hot order.
+SELECT b.posicao, b.faixa_temperatura,
+       CASE WHEN count(m.faixa_temperatura) = 0 THEN NULL
+            ELSE coalesce(sum(CAST(round(m.receita_total_brl * 100) AS HUGEINT)), 0) / 100.0 END AS receita_total_brl
+FROM (VALUES (1, '< 20C'), (2, '20-28C'), (3, '> 28C')) b(posicao, faixa_temperatura)
+LEFT JOIN mart_vendas_clima m ON m.faixa_temperatura = b.faixa_temperatura
+GROUP BY b.posicao, b.faixa_temperatura

@@ -1,0 +1,3 @@
+-- Total revenue per city over the daily mart.
+SELECT cidade, sum(CAST(round(receita_total_brl * 100) AS HUGEINT)) / 100.0 AS receita_total_brl
+FROM mart_vendas_clima GROUP BY cidade

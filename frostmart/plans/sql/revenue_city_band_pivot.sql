@@ -1,0 +1,9 @@
+-- City by band revenue matrix.
+SELECT cidade,
+       CASE WHEN count(*) FILTER (WHERE faixa_temperatura = '< 20C') = 0 THEN NULL
+            ELSE coalesce(sum(CAST(round(receita_total_brl * 100) AS HUGEINT)) FILTER (WHERE faixa_temperatura = '< 20C'), 0) / 100.0 END AS "< 20C",
+       CASE WHEN count(*) FILTER (WHERE faixa_temperatura = '20-28C') = 0 THEN NULL
+            ELSE coalesce(sum(CAST(round(receita_total_brl * 100) AS HUGEINT)) FILTER (WHERE faixa_temperatura = '20-28C'), 0) / 100.0 END AS "20-28C",
+       CASE WHEN count(*) FILTER (WHERE faixa_temperatura = '> 28C') = 0 THEN NULL
+            ELSE coalesce(sum(CAST(round(receita_total_brl * 100) AS HUGEINT)) FILTER (WHERE faixa_temperatura = '> 28C'), 0) / 100.0 END AS "> 28C"
+FROM mart_vendas_clima WHERE cidade IS NOT NULL AND faixa_temperatura IS NOT NULL GROUP BY cidade

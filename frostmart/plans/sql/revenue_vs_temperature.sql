@@ -1,0 +1,2 @@
+-- One point per daily mart row.
+SELECT data_venda, loja_id, cidade, temp_max_c, receita_total_brl, faixa_temperatura FROM mart_vendas_clima

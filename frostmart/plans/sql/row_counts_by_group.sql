@@ -1,0 +1,2 @@
+-- Staged rows per store and payment method.
+SELECT loja_id, forma_pagamento, CAST(count(*) AS BIGINT) AS linhas FROM stg_vendas GROUP BY loja_id, forma_pagamento

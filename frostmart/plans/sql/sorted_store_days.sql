@@ -1,0 +1,5 @@
+-- Daily mart rows with their position by band, then revenue descending.
+SELECT CAST(row_number() OVER (ORDER BY faixa_temperatura ASC NULLS LAST, receita_total_brl DESC NULLS LAST,
+         loja_id ASC NULLS LAST, data_venda ASC NULLS LAST, cidade ASC NULLS LAST, temp_max_c ASC NULLS LAST,
+         temp_min_c ASC NULLS LAST, precipitacao_mm ASC NULLS LAST) AS BIGINT) AS posicao, *
+FROM mart_vendas_clima

@@ -1,0 +1,4 @@
+-- Every store with every day of the window.
+SELECT s.loja_id, CAST(d.data AS DATE) AS data
+FROM (SELECT DISTINCT loja_id FROM stg_vendas WHERE loja_id IS NOT NULL) s
+CROSS JOIN (SELECT unnest(generate_series(DATE '2026-06-01', DATE '2026-09-01', INTERVAL 1 DAY)) AS data) d

@@ -1,0 +1,6 @@
+-- Stores whose sales carry more than one city spelling.
+WITH c AS (
+  SELECT loja_id, cidade, CAST(count(*) AS BIGINT) AS linhas
+  FROM stg_vendas WHERE loja_id IS NOT NULL AND cidade IS NOT NULL GROUP BY loja_id, cidade
+)
+SELECT * FROM c WHERE loja_id IN (SELECT loja_id FROM c GROUP BY loja_id HAVING count(*) >= 2)

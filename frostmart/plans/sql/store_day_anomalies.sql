@@ -1,0 +1,10 @@
+-- Store-days with a robust revenue score beyond 3.5.
+WITH d AS (
+  SELECT loja_id, data_venda, sum(CAST(round(receita_brl * 100) AS HUGEINT)) / 100.0 AS receita_total_brl
+  FROM stg_vendas WHERE loja_id IS NOT NULL AND data_venda IS NOT NULL GROUP BY loja_id, data_venda
+), m AS (SELECT loja_id, median(receita_total_brl) AS mediana_brl FROM d GROUP BY loja_id),
+dm AS (SELECT d.*, m.mediana_brl FROM d JOIN m USING (loja_id)),
+mad AS (SELECT loja_id, median(abs(receita_total_brl - mediana_brl)) AS mad FROM dm GROUP BY loja_id),
+s AS (SELECT dm.*, CASE WHEN mad.mad = 0 THEN NULL ELSE (receita_total_brl - mediana_brl) / (1.4826 * mad.mad) END AS score
+      FROM dm JOIN mad USING (loja_id))
+SELECT loja_id, data_venda, receita_total_brl, mediana_brl, score FROM s WHERE abs(score) > 3.5

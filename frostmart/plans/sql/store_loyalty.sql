@@ -1,0 +1,4 @@
+-- Purchases per distinct customer in each store.
+SELECT loja_id, CAST(count(*) AS BIGINT) AS compras, CAST(count(DISTINCT cliente_id) AS BIGINT) AS clientes,
+       CASE WHEN count(DISTINCT cliente_id) = 0 THEN NULL ELSE count(*) / count(DISTINCT cliente_id) END AS compras_por_cliente
+FROM stg_vendas GROUP BY loja_id

@@ -1,0 +1,11 @@
+-- Stores ranked by revenue and by ticket per transaction.
+WITH s AS (
+  SELECT loja_id, sum(CAST(round(receita_total_brl * 100) AS HUGEINT)) / 100.0 AS receita_total_brl,
+         CAST(sum(qtd_transacoes) AS BIGINT) AS transacoes
+  FROM mart_vendas_clima GROUP BY loja_id
+)
+SELECT loja_id, receita_total_brl, transacoes,
+       CASE WHEN transacoes = 0 THEN NULL ELSE receita_total_brl / transacoes END AS ticket_brl,
+       CAST(rank() OVER (ORDER BY receita_total_brl DESC NULLS LAST) AS INTEGER) AS rank_receita,
+       CAST(rank() OVER (ORDER BY CASE WHEN transacoes = 0 THEN NULL ELSE receita_total_brl / transacoes END DESC NULLS LAST) AS INTEGER) AS rank_ticket
+FROM s

@@ -1,0 +1,2 @@
+-- One copy of the staged weather.
+SELECT * FROM stg_clima

@@ -1,0 +1,13 @@
+-- Revenue and store-days for four bands with edges 15, 20 and 28.
+WITH banded AS (
+  SELECT *, CASE WHEN temp_max_c < 15 THEN '< 15C' WHEN temp_max_c < 20 THEN '15-20C'
+                 WHEN temp_max_c < 28 THEN '20-28C' ELSE '> 28C' END AS faixa
+  FROM mart_vendas_clima
+)
+SELECT CAST(b.posicao AS INTEGER) AS posicao, b.faixa,
+       CASE WHEN count(m.faixa) = 0 THEN NULL
+            ELSE coalesce(sum(CAST(round(m.receita_total_brl * 100) AS HUGEINT)), 0) / 100.0 END AS receita_total_brl,
+       CAST(count(m.faixa) AS BIGINT) AS dias_loja
+FROM (VALUES (1, '< 15C'), (2, '15-20C'), (3, '20-28C'), (4, '> 28C')) b(posicao, faixa)
+LEFT JOIN banded m ON m.faixa = b.faixa
+GROUP BY b.posicao, b.faixa

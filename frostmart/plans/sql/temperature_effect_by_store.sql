@@ -1,0 +1,17 @@
+-- Slope and correlation of daily revenue on maximum temperature per store.
+WITH p AS (
+  SELECT loja_id,
+         CASE WHEN temp_max_c IS NOT NULL AND receita_total_brl IS NOT NULL THEN temp_max_c END AS x,
+         CASE WHEN temp_max_c IS NOT NULL AND receita_total_brl IS NOT NULL THEN receita_total_brl END AS y
+  FROM mart_vendas_clima
+), s AS (
+  SELECT loja_id, count(x) AS pares, covar_pop(y, x) AS cxy, var_pop(x) AS vx, var_pop(y) AS vy
+  FROM p GROUP BY loja_id
+), r AS (
+  SELECT loja_id, CAST(pares AS BIGINT) AS pares,
+         CASE WHEN pares >= 2 AND vx > 0 THEN cxy / vx END AS inclinacao,
+         CASE WHEN pares >= 2 AND vx > 0 AND vy > 0 THEN cxy / (sqrt(vx) * sqrt(vy)) END AS correlacao
+  FROM s
+)
+SELECT *, CAST(row_number() OVER (ORDER BY inclinacao DESC NULLS LAST, loja_id ASC NULLS LAST) AS INTEGER) AS posicao
+FROM r

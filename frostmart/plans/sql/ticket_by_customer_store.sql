@@ -1,0 +1,7 @@
+-- Purchases and average ticket per customer and store.
+SELECT cliente_id, loja_id, CAST(count(*) AS BIGINT) AS compras,
+       CASE WHEN count(receita_brl) = 0 THEN NULL ELSE
+         sign(sum(CAST(round(receita_brl * 100) AS HUGEINT)))
+         * ((2 * abs(sum(CAST(round(receita_brl * 100) AS HUGEINT))) + count(receita_brl)) // (2 * count(receita_brl)))
+         / 100.0 END AS ticket_medio_brl
+FROM stg_vendas WHERE cliente_id IS NOT NULL GROUP BY cliente_id, loja_id

@@ -1,0 +1,7 @@
+-- Rows and average ticket per payment method.
+SELECT forma_pagamento, CAST(count(*) AS BIGINT) AS transacoes,
+       CASE WHEN count(receita_brl) = 0 THEN NULL ELSE
+         sign(sum(CAST(round(receita_brl * 100) AS HUGEINT)))
+         * ((2 * abs(sum(CAST(round(receita_brl * 100) AS HUGEINT))) + count(receita_brl)) // (2 * count(receita_brl)))
+         / 100.0 END AS ticket_medio_brl
+FROM stg_vendas GROUP BY forma_pagamento

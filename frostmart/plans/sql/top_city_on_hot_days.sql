@@ -1,0 +1,4 @@
+-- City with the most revenue in the hot band.
+SELECT cidade, sum(CAST(round(receita_total_brl * 100) AS HUGEINT)) / 100.0 AS receita_total_brl
+FROM mart_vendas_clima WHERE faixa_temperatura = '> 28C'
+GROUP BY cidade ORDER BY receita_total_brl DESC NULLS LAST, cidade ASC NULLS LAST LIMIT 1

@@ -1,0 +1,3 @@
+-- Ten customers with the highest revenue.
+SELECT CAST(row_number() OVER (ORDER BY receita_total_brl DESC NULLS LAST, cliente_id) AS INTEGER) AS posicao, *
+FROM mart_clientes ORDER BY receita_total_brl DESC NULLS LAST, cliente_id LIMIT 10

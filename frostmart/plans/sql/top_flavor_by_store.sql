@@ -1,0 +1,5 @@
+-- Best-selling flavour per store.
+SELECT loja_id, sabor, unidades_vendidas FROM (
+  SELECT loja_id, sabor, CAST(sum(unidades_vendidas) AS BIGINT) AS unidades_vendidas,
+         row_number() OVER (PARTITION BY loja_id ORDER BY sum(unidades_vendidas) DESC NULLS LAST, sabor ASC NULLS LAST) AS rn
+  FROM stg_vendas GROUP BY loja_id, sabor) WHERE rn = 1

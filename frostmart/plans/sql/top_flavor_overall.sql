@@ -1,0 +1,4 @@
+-- Best-selling flavour overall.
+SELECT sabor, CAST(sum(unidades_vendidas) AS BIGINT) AS unidades_vendidas
+FROM mart_sabor_temperatura GROUP BY sabor
+ORDER BY unidades_vendidas DESC NULLS LAST, sabor ASC NULLS LAST LIMIT 1

@@ -1,0 +1,5 @@
+-- Three best-selling product-flavour pairs per band.
+SELECT faixa_temperatura, CAST(posicao AS INTEGER) AS posicao, produto, sabor, unidades_vendidas FROM (
+  SELECT *, row_number() OVER (PARTITION BY faixa_temperatura
+            ORDER BY unidades_vendidas DESC NULLS LAST, produto ASC NULLS LAST, sabor ASC NULLS LAST) AS posicao
+  FROM mart_sabor_temperatura) WHERE posicao <= 3

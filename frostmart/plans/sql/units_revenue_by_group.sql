@@ -1,0 +1,4 @@
+-- Units and revenue per product and month.
+SELECT produto, CAST(month(data_venda) AS INTEGER) AS mes, CAST(sum(unidades_vendidas) AS BIGINT) AS unidades_vendidas,
+       sum(CAST(round(receita_brl * 100) AS HUGEINT)) / 100.0 AS receita_total_brl
+FROM stg_vendas GROUP BY produto, month(data_venda)

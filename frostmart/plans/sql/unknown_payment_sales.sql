@@ -1,0 +1,2 @@
+-- Staged sales with a missing or unknown payment method.
+SELECT * FROM stg_vendas WHERE forma_pagamento IS NULL OR forma_pagamento NOT IN ('pix', 'cartao', 'dinheiro')

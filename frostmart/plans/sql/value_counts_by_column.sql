@@ -1,0 +1,4 @@
+-- Frequency of each gender value, most frequent first.
+SELECT genero_cliente, CAST(count(*) AS BIGINT) AS contagem,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, genero_cliente ASC NULLS LAST) AS INTEGER) AS posicao
+FROM stg_vendas GROUP BY genero_cliente

@@ -1,0 +1,7 @@
+-- City-days with sales but no weather row.
+SELECT cidade, data_venda, CAST(count(*) AS BIGINT) AS linhas,
+       sum(CAST(round(receita_brl * 100) AS HUGEINT)) / 100.0 AS receita_total_brl
+FROM stg_vendas s
+WHERE cidade IS NOT NULL AND data_venda IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stg_clima c WHERE c.cidade = s.cidade AND c.data = s.data_venda)
+GROUP BY cidade, data_venda

@@ -1,0 +1,4 @@
+-- City-days with more than one weather row.
+SELECT cidade, data, CAST(count(*) AS BIGINT) AS linhas,
+       CAST(count(DISTINCT (temp_max_c, temp_min_c, precipitacao_mm)) AS BIGINT) AS versoes
+FROM stg_clima GROUP BY cidade, data HAVING count(*) > 1
