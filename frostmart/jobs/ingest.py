@@ -168,7 +168,7 @@ def sales_csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
     path = job_output(spark, "stg_vendas_csv")
     text = as_export_text(staged_sales(spark, folder), money_columns=("preco_unitario", "receita_brl"))
     csv_write(text, path, STAGED_SALES_COLUMNS)
-    return read_export(spark, path, "csv")
+    return read_export(spark, path, "csv", keep_empty=True)
 
 
 def apply_schema_drift_export_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +177,7 @@ def apply_schema_drift_export_job(spark: SparkSession, folder: str) -> DataFrame
     drifted = schema_ops.apply_schema_drift(historico, RECENT_TO_CANONICAL, RECENT_COLUMNS)
     path = job_output(spark, "vendas_historico_drifted_csv")
     csv_write(drifted, path)
-    return read_export(spark, path, "csv")
+    return read_export(spark, path, "csv", keep_empty=True)
 
 
 def table_overwrite_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,23 +29,34 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Marks an unquoted empty CSV field, so that it can be told apart from a
+# quoted empty string ("") when reading.
+_ABSENT = "\u0000"
+
+
 def read_export(
     spark: SparkSession,
     path: str | Sequence[str],
     fmt: str | None = None,
     mode: str = "PERMISSIVE",
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Read one export layout as all text, keeping its header names and order.
 
     `fmt` is 'csv' or 'parquet'; by default it follows the path's extension.
     CSV rows with too few fields are padded with NULL; `mode` is passed to
-    the CSV reader ('FAILFAST' rejects malformed rows).
+    the CSV reader ('FAILFAST' rejects malformed rows). An empty CSV field
+    is NULL; with `keep_empty` a quoted empty field (`""`) stays an empty
+    string, as `csv_write` writes it.
     """
     paths = [path] if isinstance(path, str) else list(path)
     if fmt is None:
         fmt = "parquet" if paths[0].rstrip("/").endswith(".parquet") else "csv"
     if fmt == "csv":
-        df = spark.read.options(**CSV_READ_OPTIONS).option("mode", mode).csv(paths)
+        reader = spark.read.options(**CSV_READ_OPTIONS).option("mode", mode)
+        if keep_empty:
+            reader = reader.option("nullValue", _ABSENT).option("emptyValue", "")
+        df = reader.csv(paths)
     elif fmt == "parquet":
         df = spark.read.parquet(*paths)
     else:
