@@ -31,12 +31,27 @@ def date_shape(c: Column) -> Column:
     )
 
 
-def _parse(c: Column, pattern: str, on_error: str) -> Column:
-    parsed = F.try_to_date(c, pattern)
+_DIGITS = "0123456789"
+
+
+def _iso_text(c: Column, shape: str) -> Column:
+    """The ISO text of a shaped date: day-first text is reordered."""
+    if shape == "iso":
+        return c
+    return F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2))
+
+
+def _parse(c: Column, shape: str, on_error: str) -> Column:
+    # Digits everywhere but the separators, then a plain date cast: the cast
+    # is NULL exactly for impossible dates such as 2026-02-30.
+    separators = "--" if shape == "iso" else "//"
+    digits_only = F.translate(c, _DIGITS, "") == F.lit(separators)
+    parsed = F.when(digits_only, _iso_text(c, shape).try_cast("date"))
     if on_error == "null":
         return parsed
     if on_error != "fail":
         raise ValueError(f"on_error must be 'fail' or 'null', not {on_error!r}")
+    pattern = ISO_PATTERN if shape == "iso" else DAY_FIRST_PATTERN
     message = F.concat(F.lit(f"invalid date for pattern {pattern}: "), c)
     return F.when(parsed.isNotNull(), parsed).otherwise(F.raise_error(message).cast("date"))
 
@@ -49,8 +64,8 @@ def parse_mixed_date(c: Column, on_error: str = "fail") -> Column:
     `on_error="null"` to turn it into NULL instead.
     """
     return (
-        F.when(is_iso_shape(c), _parse(c, ISO_PATTERN, on_error))
-        .when(is_day_first_shape(c), _parse(c, DAY_FIRST_PATTERN, on_error))
+        F.when(is_iso_shape(c), _parse(c, "iso", on_error))
+        .when(is_day_first_shape(c), _parse(c, "br", on_error))
         .otherwise(F.lit(None).cast("date"))
     )
 

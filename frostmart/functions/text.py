@@ -20,16 +20,29 @@ def empty_to_null(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def null_na_tokens(df: DataFrame, tokens: Iterable[str] = NA_TOKENS) -> DataFrame:
-    """Apply `na_to_null` to every string column, keeping names and order."""
-    tokens = list(tokens)
+    """Apply `na_to_null` to every string column, keeping names and order.
+
+    Written as one SQL projection so that the JVM builds all the
+    expressions in a single call.
+    """
+    token_list = ", ".join(_sql_string(t) for t in tokens)
     string_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    return df.select(
-        *[
-            na_to_null(F.col(c), tokens).alias(c) if c in string_cols else F.col(c)
-            for c in df.columns
-        ]
-    )
+    exprs = [
+        f"CASE WHEN {_quoted(c)} IN ({token_list}) THEN NULL ELSE {_quoted(c)} END AS {_quoted(c)}"
+        if c in string_cols
+        else _quoted(c)
+        for c in df.columns
+    ]
+    return df.selectExpr(*exprs)
 
 
 def coalesce_aliases(df: DataFrame, names: Sequence[str]) -> Column:
