@@ -17,6 +17,28 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "posicao")
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+_ROW_BITS = 33
+
+
+def with_sorted_position(df: DataFrame, order: Sequence[Column], name: str = "posicao") -> DataFrame:
+    """Add a 1-based position by a total order without a single-partition window.
+
+    The rows are range-partitioned and sorted, each row gets its partition
+    index and offset within the partition, and one small table of partition
+    sizes (one row per partition) turns those into global positions. The
+    sorted rows are checkpointed to the shared folder so that both passes
+    see the same partitions.
+    """
+    sorted_rows = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftrightunsigned(F.col("_rid"), _ROW_BITS)
+    sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = sorted_rows.join(F.broadcast(offsets), part == F.col("_part"))
+    within = F.col("_rid") - F.shiftleft(F.col("_part"), _ROW_BITS)
+    return joined.withColumn(name, F.col("_offset") + within + 1).drop("_rid", "_part", "_offset")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "posicao") -> DataFrame:
     """Global top k by `order`, with positions 1..k.
 

@@ -14,15 +14,17 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 
 def partition_summaries(df: DataFrame, keys: Sequence[str], weight: str, k: int) -> DataFrame:
-    """One Misra-Gries summary of at most k counters per input partition."""
+    """One Misra-Gries summary of at most k counters per input partition,
+    plus one row per partition (`_total` true) holding its total weight."""
     keys = list(keys)
     key_fields = [df.schema[c] for c in keys]
     schema = StructType(
-        [StructField(f.name, f.dataType, True) for f in key_fields] + [StructField("_w", DoubleType())]
+        [StructField(f.name, f.dataType, True) for f in key_fields]
+        + [StructField("_w", DoubleType()), StructField("_total", BooleanType())]
     )
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -36,20 +38,25 @@ def partition_summaries(df: DataFrame, keys: Sequence[str], weight: str, k: int)
 
         null_mark = "\u0000"
         summary = None
+        total = 0.0
         for batch in batches:
             batch = batch[batch[weight].notna()]
             if batch.empty:
                 continue
+            total += float(batch[weight].sum())
             batch = batch.astype({c: "object" for c in keys}).fillna({c: null_mark for c in keys})
             local = batch.groupby(keys)[weight].sum().astype("float64")
             summary = local if summary is None else summary.add(local, fill_value=0.0)
             summary = reduce(summary)
+        # One extra row per partition carries the partition's total weight.
+        yield pd.DataFrame([[None] * len(keys) + [total, True]], columns=keys + ["_w", "_total"])
         if summary is None or summary.empty:
             return
         out = summary.reset_index()
         out.columns = keys + ["_w"]
         for c in keys:
             out[c] = out[c].where(out[c] != null_mark, None)
+        out["_total"] = False
         yield out
 
     return df.select(*keys, weight).mapInPandas(summarize, schema)
@@ -65,7 +72,10 @@ def heavy_hitters(
     its true weight. Only the small summaries are shuffled.
     """
     k = int(1.0 / epsilon) + 1
-    total = df.agg(F.sum(weight).cast("double").alias("t")).first()["t"] or 0.0
-    merged = partition_summaries(df, keys, weight, k).groupBy(*keys).agg(F.sum("_w").alias("estimativa"))
+    # The summaries are small; checkpointing them lets the total and the
+    # counters come from one pass over the input.
+    summaries = partition_summaries(df, keys, weight, k).checkpoint()
+    total = summaries.where(F.col("_total")).agg(F.sum("_w").alias("t")).first()["t"] or 0.0
+    merged = summaries.where(~F.col("_total")).groupBy(*keys).agg(F.sum("_w").alias("estimativa"))
     cutoff = (share - 1.0 / (k + 1)) * total
     return merged.where(F.col("estimativa") >= F.lit(cutoff))

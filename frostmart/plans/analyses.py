@@ -22,7 +22,7 @@ from frostmart.config import (
 from frostmart.functions.bands import temperature_band
 from frostmart.functions.numbers import as_double, exact_mean, line_amount, money, money_sum, money_total_sum
 from frostmart.operators.aggregates import group_money_mean, label_totals
-from frostmart.operators.ranking import most_frequent_per_group, top_k, top_n_per_group, with_position
+from frostmart.operators.ranking import most_frequent_per_group, top_k, top_n_per_group, with_position, with_sorted_position
 
 
 # --- over mart_vendas_clima -------------------------------------------------
@@ -170,7 +170,7 @@ def sorted_store_days(daily: DataFrame) -> DataFrame:
         F.col("temp_min_c").asc_nulls_last(),
         F.col("precipitacao_mm").asc_nulls_last(),
     ]
-    ranked = with_position(daily, order)
+    ranked = with_sorted_position(daily, order)
     return ranked.select(F.col("posicao").cast("bigint").alias("posicao"), *daily.columns)
 
 

@@ -83,7 +83,8 @@ def customer_segments(sales: DataFrame, walk_in: str | None = WALK_IN_CUSTOMER)
     'campeao' (frequent and high spending), 'fiel' (frequent, one store),
     'ticket_alto' (large purchases), 'ocasional' (rare), else 'regular'.
     """
-    feats = customer_features(sales, walk_in)
+    # Checkpointed so that the quantiles and the labels read one computation.
+    feats = customer_features(sales, walk_in).checkpoint()
     q = feats.agg(
         F.percentile_approx("compras", [0.25, 0.5, 0.75], 10000).alias("c"),
         F.percentile_approx("receita_total_brl", [0.75], 10000).alias("r"),
