@@ -27,3 +27,12 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_forecast_from_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast daily store revenue from 2026-08-01 on, trained on earlier days."""
     return revenue_forecast(staged_sales(spark, folder), staged_weather(spark, folder))
+
+
+def generate_sales(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Synthetic sales for every store and day of the window, drawn from the
+    stores, customers and catalog found in the staged sales."""
+    from frostmart.operators.generators import generate_sales as generate
+
+    stores, customers, catalog = estimates.sales_dimensions(staged_sales(spark, folder).checkpoint())
+    return generate(stores, customers, catalog, seed)

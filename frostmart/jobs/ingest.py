@@ -214,3 +214,13 @@ def merge_source_partition(spark: SparkSession, wh: Warehouse, table: str, stage
         staged.select(*wh.table(table).columns).write.mode("overwrite").insertInto(wh.qualified(table))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def invalid_numeric_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales rows whose units, price or revenue text would fail staging,
+    with their source table and the offending columns."""
+    historico, recentes = _sources(spark, folder)
+    tagged = canonical_sales(historico).withColumn("fonte", F.lit(HISTORICAL_SOURCE)).unionByName(
+        canonical_sales(recentes, RECENT_TO_CANONICAL).withColumn("fonte", F.lit(RECENT_SOURCE))
+    )
+    return quality.invalid_numeric_rows(tagged)

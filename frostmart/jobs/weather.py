@@ -48,3 +48,10 @@ def load_raw_weather_job(spark: SparkSession, folder: str, run: int = 1) -> Data
     snapshot = job_output(spark, "weather_snapshot")
     loaded = load_raw_weather(wh, InputFolder(spark, folder).respostas_clima(), snapshot, run)
     return wh.table(loaded.table)
+
+
+def weather_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored weather responses that cannot be used, with the reason."""
+    from frostmart.sources.weather_api import weather_quarantine
+
+    return weather_quarantine(InputFolder(spark, folder).respostas_clima())

@@ -103,3 +103,28 @@ def customer_segments(sales: DataFrame, walk_in: str | None = WALK_IN_CUSTOMER)
         .otherwise(F.lit("regular"))
     )
     return feats.withColumn("segmento", segment)
+
+
+def sales_dimensions(sales: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stores (with their commonest city), customers and the product catalog
+    (with price ranges), derived from staged sales for synthetic generation."""
+    stores = (
+        sales.where(F.col("loja_id").isNotNull() & F.col("cidade").isNotNull())
+        .groupBy("loja_id")
+        .agg(F.mode("cidade", True).alias("cidade"))
+    )
+    customers = (
+        sales.where(F.col("cliente_id").isNotNull())
+        .groupBy("cliente_id")
+        .agg(
+            F.min("nome_cliente").alias("nome_cliente"),
+            F.max("idade_cliente").alias("idade_cliente"),
+            F.min("genero_cliente").alias("genero_cliente"),
+        )
+    )
+    catalog = (
+        sales.where(F.col("preco_unitario").isNotNull())
+        .groupBy("produto", "sabor")
+        .agg(F.min("preco_unitario").alias("preco_min"), F.max("preco_unitario").alias("preco_max"))
+    )
+    return stores, customers, catalog

@@ -64,4 +64,6 @@ JOBS = {
     "geocode_cities": weather.geocode_cities_job,
     "weather_fetch_parse": weather.weather_fetch_parse_job,
     "weather_source_with_fallback": weather.weather_source_with_fallback_job,
+    "weather_quarantine": weather.weather_quarantine_job,
+    "invalid_numeric_rows": ingest.invalid_numeric_rows_job,
 }

@@ -32,3 +32,20 @@ def test_top_n_keeps_at_most_n_without_expanding_ties(spark):
     df = spark.createDataFrame(rows, "g string, v int, name string")
     out = top_n_per_group(df, ["g"], [F.col("v").desc(), F.col("name")], 2).collect()
     assert sorted((r.g, r.name, r.posicao) for r in out) == [("g", "a", 1), ("g", "b", 2), ("h", "e", 1)]
+
+
+def test_filters_and_flags(spark):
+    from frostmart.operators.filters import (
+        filter_compare, filter_flagged, filter_missing, flag_outliers, preview, sort_rows,
+    )
+
+    df = spark.createDataFrame([(50, "pix"), (51, ""), (None, None), (500, "voucher")], "u int, p string")
+    flagged = flag_outliers(df, "u", 50, "suspeita")
+    assert [r.suspeita for r in flagged.collect()] == [False, True, None, True]
+    assert filter_flagged(flagged, "suspeita").count() == 2
+    assert filter_missing(df, "p").count() == 2
+    assert filter_missing(df, "u").count() == 1
+    assert [r.p for r in filter_compare(df, "p", not_in=["pix", "cartao", "dinheiro"]).collect()] == ["", "voucher"]
+    assert [r.u for r in filter_compare(df, "u", above=50).collect()] == [51, 500]
+    assert [r.u for r in sort_rows(df, [("u", "desc")]).collect()] == [500, 51, 50, None]
+    assert [r.u for r in preview(df, 2, [F.col("u").asc_nulls_last()]).collect()] == [50, 51]

@@ -35,3 +35,26 @@ def test_defects_are_deterministic_and_complete(spark):
     assert 0 < day_first < len(rows) * 0.15
     blanks = a.where((F.col("genero_cliente") == "") | (F.col("idade_cliente") == "")).count()
     assert 0 < blanks < len(rows) * 0.1
+
+
+def test_generated_sales_are_deterministic_and_consistent(spark):
+    from decimal import Decimal
+
+    from frostmart.operators.generators import generate_customers, generate_sales
+
+    # Made-up dimension tables for the test.
+    stores = spark.createDataFrame([("LJ1", "Alto"), ("LJ2", "Baixo")], "loja_id string, cidade string")
+    names = spark.createDataFrame([("Ana",), ("Bia",), ("Caio",)], "nome string")
+    customers = generate_customers(spark, 50, 3, names, names)
+    catalog = spark.createDataFrame([("Pote", "Coco", 10.0, 20.0), ("Picole", "Uva", 4.5, 6.5)],
+                                    "produto string, sabor string, preco_min double, preco_max double")
+    a = generate_sales(stores, customers, catalog, 9, "2026-06-01", "2026-06-10")
+    b = generate_sales(stores.repartition(5), customers.repartition(3), catalog, 9, "2026-06-01", "2026-06-10")
+    ra, rb = [tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()]
+    assert Counter(ra) == Counter(rb)
+    per_day = Counter((r[1], r[0]) for r in ra)
+    assert len(per_day) == 20 and all(6 <= n <= 14 for n in per_day.values())
+    for r in a.collect():
+        assert Decimal(r.receita_brl) == Decimal(r.unidades_vendidas) * Decimal(r.preco_unitario)
+        low, high = (10, 20) if r.produto == "Pote" else (4.5, 6.5)
+        assert low <= float(r.preco_unitario) <= high
