@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from frostmart.jobs.common import staged_sales, staged_weather
 from frostmart.plans import estimates
 from frostmart.plans.forecast import revenue_forecast
+from frostmart.session import checkpointed
 
 
 def approx_top_flavor_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,5 +35,5 @@ def generate_sales(spark: SparkSession, folder: str, seed: int = 42) -> DataFram
     stores, customers and catalog found in the staged sales."""
     from frostmart.operators.generators import generate_sales as generate
 
-    stores, customers, catalog = estimates.sales_dimensions(staged_sales(spark, folder).checkpoint())
+    stores, customers, catalog = estimates.sales_dimensions(checkpointed(staged_sales(spark, folder)))
     return generate(stores, customers, catalog, seed)

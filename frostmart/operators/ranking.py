@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostmart.session import checkpointed
+
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "posicao") -> DataFrame:
     """Add a 1-based position by a total order.
@@ -29,7 +31,7 @@ def with_sorted_position(df: DataFrame, order: Sequence[Column], name: str = "po
     sorted rows are checkpointed to the shared folder so that both passes
     see the same partitions.
     """
-    sorted_rows = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+    sorted_rows = checkpointed(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()))
     part = F.shiftrightunsigned(F.col("_rid"), _ROW_BITS)
     sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
+from frostmart.session import checkpointed
+
 
 def partition_summaries(df: DataFrame, keys: Sequence[str], weight: str, k: int) -> DataFrame:
     """One Misra-Gries summary of at most k counters per input partition,
@@ -74,7 +76,7 @@ def heavy_hitters(
     k = int(1.0 / epsilon) + 1
     # The summaries are small; checkpointing them lets the total and the
     # counters come from one pass over the input.
-    summaries = partition_summaries(df, keys, weight, k).checkpoint()
+    summaries = checkpointed(partition_summaries(df, keys, weight, k))
     total = summaries.where(F.col("_total")).agg(F.sum("_w").alias("t")).first()["t"] or 0.0
     merged = summaries.where(~F.col("_total")).groupBy(*keys).agg(F.sum("_w").alias("estimativa"))
     cutoff = (share - 1.0 / (k + 1)) * total

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from frostmart.functions.numbers import as_double, money_sum
 from frostmart.operators.sketches import heavy_hitters
+from frostmart.session import checkpointed
 
 WALK_IN_CUSTOMER = "CLI0000000000"
 
@@ -84,7 +85,7 @@ def customer_segments(sales: DataFrame, walk_in: str | None = WALK_IN_CUSTOMER)
     'ticket_alto' (large purchases), 'ocasional' (rare), else 'regular'.
     """
     # Checkpointed so that the quantiles and the labels read one computation.
-    feats = customer_features(sales, walk_in).checkpoint()
+    feats = checkpointed(customer_features(sales, walk_in))
     q = feats.agg(
         F.percentile_approx("compras", [0.25, 0.5, 0.75], 10000).alias("c"),
         F.percentile_approx("receita_total_brl", [0.75], 10000).alias("r"),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostmart.plans.estimates import daily_store_revenue
+from frostmart.session import checkpointed
 
 WEATHER_FEATURES = ("temp_max_c", "temp_min_c", "precipitacao_mm")
 
@@ -87,7 +88,7 @@ def revenue_forecast(
 ) -> DataFrame:
     """Forecast revenue of every store-day from `cutoff` on whose store has training days."""
     feats = store_day_features(sales, weather).where(F.col("receita_total_brl").isNotNull())
-    feats = feats.checkpoint() if feats.sparkSession.sparkContext.getCheckpointDir() else feats
+    feats = checkpointed(feats)
     cut = F.to_date(F.lit(cutoff))
     train = feats.where(F.col("data_venda") < cut)
     test = feats.where(F.col("data_venda") >= cut)
