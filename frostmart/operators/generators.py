@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostmart.config import CANONICAL_COLUMNS, SALES_WINDOW_END, SALES_WINDOW_START
+from frostmart.operators.joins import broadcast_if_small
 from frostmart.operators.ranking import with_sorted_position
 from frostmart.operators.synthetic import keyed_draw
 
@@ -95,7 +96,7 @@ def generate_sales(
         keyed_draw(seed, "price", key).alias("_q"),
         payment.otherwise(PAYMENT_WEIGHTS[-1][0]).alias("forma_pagamento"),
     )
-    joined = drawn.join(cust, "_c").join(F.broadcast(items) if n_items <= 100_000 else items, "_p")
+    joined = drawn.join(cust, "_c").join(broadcast_if_small(items), "_p")
     price = F.round(
         F.col("preco_min").cast("decimal(18,2)")
         + F.col("_q").cast("decimal(18,6)") * (F.col("preco_max") - F.col("preco_min")).cast("decimal(18,2)"),

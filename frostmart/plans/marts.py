@@ -121,39 +121,33 @@ def mart_flavor_temperature(
     )
 
 
+# Stands in for a NULL store id inside `mode`, which skips NULLs; it sorts
+# after every real id, so a NULL store only wins a strict majority.
+_NULL_STORE = "\U0010ffff"
+
+
 def mart_customers(sales: DataFrame) -> DataFrame:
     """`mart_clientes`: one row per identified customer over all stores.
 
-    Name: the least non-NULL name. Favourite store: most rows, ties to the
-    least store id, NULL store last. Purchases, exact revenue and average
-    ticket cover every store. Two map-side-combined aggregations and no join,
-    so the walk-in customer holding a tenth of all rows costs one partial
-    row per input partition.
+    Name: the least non-NULL name. Favourite store: the most frequent store
+    (deterministic `mode`, ties to the least id, NULL store last). Purchases,
+    exact revenue and average ticket cover every store. One aggregation: the
+    per-customer store counts live in a map bounded by the number of stores,
+    merged map-side, so the walk-in customer holding a tenth of all rows
+    costs one partial row per input partition.
     """
     identified = sales.where(F.col("cliente_id").isNotNull())
-    per_store = identified.groupBy("cliente_id", "loja_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("nome_cliente").alias("_nome"),
+    per_customer = identified.groupBy("cliente_id").agg(
+        F.min("nome_cliente").alias("nome_cliente"),
+        F.mode(F.coalesce(F.col("loja_id"), F.lit(_NULL_STORE)), True).alias("_fav"),
+        F.count(F.lit(1)).alias("_compras"),
         money_sum(F.col("receita_brl")).alias("_receita"),
         F.count("receita_brl").alias("_n_receita"),
     )
-    per_customer = per_store.groupBy("cliente_id").agg(
-        F.min("_nome").alias("nome_cliente"),
-        F.min(
-            F.struct(
-                (-F.col("_n")).alias("neg"),
-                F.col("loja_id").isNull().alias("isnull"),
-                F.col("loja_id").alias("loja"),
-            )
-        ).alias("_fav"),
-        F.sum("_n").alias("_compras"),
-        F.sum("_receita").alias("_receita"),
-        F.sum("_n_receita").alias("_n_receita"),
-    )
     return per_customer.select(
         "cliente_id",
         "nome_cliente",
-        F.col("_fav.loja").alias("loja_favorita"),
+        F.nullif(F.col("_fav"), F.lit(_NULL_STORE)).alias("loja_favorita"),
         F.col("_compras").cast("bigint").alias("qtd_compras"),
         as_double(F.col("_receita")).alias("receita_total_brl"),
         exact_mean(F.col("_receita"), F.col("_n_receita")).alias("ticket_medio_brl"),

@@ -110,3 +110,13 @@ def test_customer_mart_ties_names_and_null_ids(spark):
     assert rows == [
         Row(cliente_id="C1", nome_cliente="Bia", loja_favorita="LJ1", qtd_compras=2, receita_total_brl=30.0, ticket_medio_brl=15.0)
     ]
+
+
+def test_customer_mart_null_store_wins_only_a_majority(spark):
+    hist, recent = frames(
+        spark,
+        [sale(loja_id="NA"), sale(loja_id="NA", receita_brl="11.00"), sale(loja_id="LJ9"),
+         sale(cliente_id="C2", loja_id="NA"), sale(cliente_id="C2", loja_id="LJ3")],
+    )
+    favs = {r.cliente_id: r.loja_favorita for r in mart_customers(stage_sales(hist, recent)).collect()}
+    assert favs == {"C1": None, "C2": "LJ3"}
