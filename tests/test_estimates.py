@@ -93,9 +93,9 @@ def test_forecast_beats_store_mean(spark, small):
     assert len(merged) == len(test)
     assert (merged["receita_prevista_brl"] >= 0).all()
     means = train.groupby("loja_id")["receita_total_brl"].mean()
-    baseline = (test["loja_id"].map(means) - test["receita_total_brl"]).abs().mean()
+    store_mean_error = (test["loja_id"].map(means) - test["receita_total_brl"]).abs().mean()
     model = (merged["receita_prevista_brl"] - merged["receita_total_brl"]).abs().mean()
-    assert model <= baseline + 1e-9
+    assert model <= store_mean_error + 1e-9
 
 
 def test_segments_cover_identified_customers(spark, small):

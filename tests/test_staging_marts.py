@@ -14,6 +14,7 @@ INVERSE = {v: k for k, v in RECENT_TO_CANONICAL.items()}
 
 
 def sale(**kw):
+    # Made-up sale for the tests.
     base = dict(
         data_venda="2026-06-02", loja_id="LJ1", cidade="Alto", cliente_id="C1", nome_cliente="Ana",
         idade_cliente="30", genero_cliente="F", produto="Pote", sabor="Coco", unidades_vendidas="2",
