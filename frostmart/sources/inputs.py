@@ -14,16 +14,29 @@ WEATHER_TABLES = (
 
 
 class InputFolder:
-    """Reads the input tables kept as `<folder>/<name>.parquet`."""
+    """Reads the input tables kept as `<folder>/<name>.parquet`.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With `sales_format="csv"` the two sales exports are read instead from
+    headed CSV folders `<folder>/<name>.csv`, all text and by header name.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, sales_format: str = "parquet"):
+        if sales_format not in ("parquet", "csv"):
+            raise ValueError(f"sales_format must be 'parquet' or 'csv', not {sales_format!r}")
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.sales_format = sales_format
 
     def path(self, name: str) -> str:
+        if name in SALES_TABLES and self.sales_format == "csv":
+            return f"{self.folder}/{name}.csv"
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        if name in SALES_TABLES and self.sales_format == "csv":
+            from frostmart.sources.exports import read_export
+
+            return read_export(self.spark, self.path(name), "csv", keep_empty=True)
         return self.spark.read.parquet(self.path(name))
 
     def vendas_historico(self) -> DataFrame:

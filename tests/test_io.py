@@ -89,3 +89,18 @@ def test_overwrite_is_idempotent_and_listed(spark, scratch):
     assert listed == [("testns", "numbers", 1)]
     counts = [tuple(r) for r in table_row_counts(spark, ["testns"]).collect()]
     assert counts == [("testns", "numbers", 5)]
+
+
+def test_staging_from_csv_exports_equals_parquet(spark, small, scratch):
+    from frostmart.plans.staging import stage_sales
+    from frostmart.sources.inputs import InputFolder
+    from tests.compare import diff
+
+    parquet = InputFolder(spark, small)
+    for name in ("vendas_historico", "vendas_recentes"):
+        csv_write(parquet.table(name), f"{scratch}/{name}.csv")
+    csv = InputFolder(spark, scratch, sales_format="csv")
+    assert csv.vendas_recentes().columns == parquet.vendas_recentes().columns
+    a = stage_sales(csv.vendas_historico(), csv.vendas_recentes())
+    b = stage_sales(parquet.vendas_historico(), parquet.vendas_recentes())
+    assert not diff(a.columns, [tuple(r) for r in a.collect()], b.columns, [tuple(r) for r in b.collect()])
