@@ -68,3 +68,27 @@ def test_results_do_not_depend_on_partition_count(spark, small):
 def test_staged_sales_scan_reads_only_sales_columns(spark, small):
     text = plan(staged_sales(spark, small).select("loja_id"))
     assert "vendas_historico.parquet" in text and "clima_bruto" not in text
+
+
+def test_mart_totals_equal_staged_totals_with_unique_weather(spark, small):
+    from pyspark.sql import functions as F
+
+    from frostmart.jobs.common import staged_weather
+    from frostmart.plans.marts import mart_customers, mart_daily_store_weather, mart_flavor_temperature
+
+    sales = staged_sales(spark, small)
+    weather = staged_weather(spark, small).dropDuplicates(["cidade", "data"])
+
+    def totals(df, units="unidades_vendidas", revenue="receita_total_brl"):
+        row = df.agg(F.sum(units).alias("u"), F.sum(F.col(revenue).cast("decimal(28,2)")).alias("r")).first()
+        return row["u"], row["r"]
+
+    staged = totals(sales, revenue="receita_brl")
+    assert totals(mart_daily_store_weather(sales, weather)) == staged
+    assert totals(mart_flavor_temperature(sales, weather)) == staged
+    identified = sales.where(F.col("cliente_id").isNotNull())
+    customers = mart_customers(sales).agg(
+        F.sum("qtd_compras").alias("n"), F.sum(F.col("receita_total_brl").cast("decimal(28,2)")).alias("r")
+    ).first()
+    expected = identified.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("receita_brl").cast("decimal(28,2)")).alias("r")).first()
+    assert (customers["n"], customers["r"]) == (expected["n"], expected["r"])
