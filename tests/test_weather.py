@@ -6,7 +6,6 @@ Response bodies here are made up for the tests.
 from __future__ import annotations
 
 import json
-import os
 
 import pytest
 from pyspark.sql import functions as F
