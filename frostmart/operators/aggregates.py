@@ -148,3 +148,8 @@ def pivot_sum(
             as_double(F.when(F.count_if(hit) > 0, F.coalesce(total, F.lit(0).cast("decimal(28,4)")))).alias(v)
         )
     return base.groupBy(index).agg(*aggs)
+
+
+def group_any_value(df: DataFrame, keys: Sequence[str], column: str, name: str | None = None) -> DataFrame:
+    """One non-NULL value per group, chosen deterministically (the least)."""
+    return df.groupBy(*keys).agg(F.min(column).alias(name or column))

@@ -18,3 +18,11 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -
     if lookup.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(lookup)
     return lookup
+
+
+def join_favorite(totals: DataFrame, favorites: DataFrame, key: str = "cliente_id") -> DataFrame:
+    """Inner equi-join of per-customer totals with their favourite store.
+
+    Rows with a NULL key never match, so they drop out.
+    """
+    return totals.join(favorites, key, "inner")

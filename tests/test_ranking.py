@@ -49,3 +49,14 @@ def test_filters_and_flags(spark):
     assert [r.u for r in filter_compare(df, "u", above=50).collect()] == [51, 500]
     assert [r.u for r in sort_rows(df, [("u", "desc")]).collect()] == [500, 51, 50, None]
     assert [r.u for r in preview(df, 2, [F.col("u").asc_nulls_last()]).collect()] == [50, 51]
+
+
+def test_favorite_join_and_any_value(spark):
+    from frostmart.operators.aggregates import group_any_value
+    from frostmart.operators.joins import broadcast_if_small, join_favorite
+
+    totals = spark.createDataFrame([("c1", 3), (None, 1)], "cliente_id string, n int")
+    favorites = spark.createDataFrame([("c1", "LJ1"), (None, "LJ2")], "cliente_id string, loja string")
+    assert [tuple(r) for r in join_favorite(totals, broadcast_if_small(favorites)).collect()] == [("c1", 3, "LJ1")]
+    names = spark.createDataFrame([("c1", None), ("c1", "Bia"), ("c1", "Ana")], "k string, nome string")
+    assert [tuple(r) for r in group_any_value(names, ["k"], "nome").collect()] == [("c1", "Ana")]
