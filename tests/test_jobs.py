@@ -96,3 +96,14 @@ def test_daily_metrics_stream_equals_batch_mart(spark, small, scratch):
             spark, hist_landing, rec_landing, weather, f"{scratch}/p", f"{scratch}/m", f"{scratch}/c"
         ).awaitTermination()
     assert same(read_daily_mart(spark, f"{scratch}/m"), daily_mart(spark, small))
+
+
+def test_recent_ingest_from_csv_landing(spark, small, scratch):
+    from frostmart.sources.csv_sink import csv_write
+
+    recent = InputFolder(spark, small).vendas_recentes()
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    csv_write(recent, landing)
+    start_recent_sales_ingest(spark, landing, out, ckpt, fmt="csv").awaitTermination()
+    expected = stage_source(recent, "vendas_recentes", RECENT_TO_CANONICAL).drop("fonte")
+    assert same(spark.read.parquet(out), expected)
