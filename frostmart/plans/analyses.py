@@ -113,29 +113,43 @@ def store_rank_comparison(daily: DataFrame) -> DataFrame:
     )
 
 
+# Temperatures and amounts are scaled to exact integers (four decimals kept),
+# so the sums below are exact and do not depend on partitioning.
+_EXACT_SCALE = 10_000
+
+
+def _scaled(c):
+    return F.round(c * F.lit(_EXACT_SCALE)).cast("decimal(38,0)")
+
+
 def temperature_effect_by_store(daily: DataFrame) -> DataFrame:
     """Per store, least-squares slope and Pearson correlation of daily revenue
     on maximum temperature, over the rows where both are known.
 
-    NULL when fewer than two pairs or a needed variance is zero; stores are
-    ranked by slope, highest first, NULL last, ties by store id.
+    Computed from exact integer sums (n, sum x, sum y, sum x^2, sum y^2,
+    sum xy), so results are identical for any partitioning. NULL when fewer
+    than two pairs or a needed variance is zero; stores are ranked by slope,
+    highest first, NULL last, ties by store id.
     """
     pair = F.col("temp_max_c").isNotNull() & F.col("receita_total_brl").isNotNull()
-    x = F.when(pair, F.col("temp_max_c"))
-    y = F.when(pair, F.col("receita_total_brl"))
-    stats = daily.groupBy("loja_id").agg(
+    x = F.when(pair, _scaled(F.col("temp_max_c")))
+    y = F.when(pair, _scaled(F.col("receita_total_brl")))
+    sums = daily.groupBy("loja_id").agg(
         F.count_if(pair).alias("pares"),
-        F.covar_pop(y, x).alias("_cov"),
-        F.var_pop(x).alias("_vx"),
-        F.var_pop(y).alias("_vy"),
-    )
+        F.sum(x).alias("sx"),
+        F.sum(y).alias("sy"),
+        F.sum(x * x).alias("sxx"),
+        F.sum(y * y).alias("syy"),
+        F.sum(x * y).alias("sxy"),
+    )
+    n = F.col("pares").cast("decimal(38,0)")
+    num = (n * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
+    dx = (n * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
+    dy = (n * F.col("syy") - F.col("sy") * F.col("sy")).cast("double")
     enough = F.col("pares") >= 2
-    slope = F.when(enough & (F.col("_vx") > 0), F.try_divide(F.col("_cov"), F.col("_vx")))
-    corr = F.when(
-        enough & (F.col("_vx") > 0) & (F.col("_vy") > 0),
-        F.try_divide(F.col("_cov"), F.sqrt(F.col("_vx")) * F.sqrt(F.col("_vy"))),
-    )
-    out = stats.select(
+    slope = F.when(enough & (dx > 0), num / dx)
+    corr = F.when(enough & (dx > 0) & (dy > 0), num / F.sqrt(dx * dy))
+    out = sums.select(
         "loja_id",
         F.col("pares").cast("bigint").alias("pares"),
         slope.alias("inclinacao"),
@@ -148,13 +162,27 @@ def temperature_effect_by_store(daily: DataFrame) -> DataFrame:
 
 
 def hot_day_uplift_by_store(daily: DataFrame, hot_from: float = 28.0, cold_below: float = 20.0) -> DataFrame:
-    """Mean revenue of a hot day over that of a cold day, per store."""
+    """Mean revenue of a hot day over that of a cold day, per store.
+
+    Means come from exact integer sums, so they do not depend on
+    partitioning.
+    """
     known = daily.where(F.col("temp_max_c").isNotNull())
-    out = known.groupBy("loja_id").agg(
-        F.avg(F.when(F.col("temp_max_c") >= hot_from, F.col("receita_total_brl"))).alias("media_quente"),
-        F.avg(F.when(F.col("temp_max_c") < cold_below, F.col("receita_total_brl"))).alias("media_fria"),
+    hot = F.col("temp_max_c") >= hot_from
+    cold = F.col("temp_max_c") < cold_below
+    revenue = _scaled(F.col("receita_total_brl"))
+    sums = known.groupBy("loja_id").agg(
+        F.sum(F.when(hot, revenue)).alias("_sh"),
+        F.count(F.when(hot, F.col("receita_total_brl"))).alias("_nh"),
+        F.sum(F.when(cold, revenue)).alias("_sc"),
+        F.count(F.when(cold, F.col("receita_total_brl"))).alias("_nc"),
     )
-    uplift = F.when(F.col("media_fria") != 0, F.try_divide(F.col("media_quente"), F.col("media_fria")))
+
+    def mean(total, count):
+        return F.when(F.col(count) > 0, F.col(total).cast("double") / F.col(count) / F.lit(float(_EXACT_SCALE)))
+
+    out = sums.select("loja_id", mean("_sh", "_nh").alias("media_quente"), mean("_sc", "_nc").alias("media_fria"))
+    uplift = F.when(F.col("media_fria") != 0, F.col("media_quente") / F.col("media_fria"))
     return out.select("loja_id", "media_quente", "media_fria", uplift.alias("uplift"))
 
 

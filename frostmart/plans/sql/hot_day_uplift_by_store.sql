@@ -1,9 +1,17 @@
--- Mean revenue of hot days over cold days per store.
+-- Mean revenue of hot days over cold days per store, from exact integer sums.
 WITH s AS (
-  SELECT loja_id, avg(CASE WHEN temp_max_c >= 28 THEN receita_total_brl END) AS media_quente,
-         avg(CASE WHEN temp_max_c < 20 THEN receita_total_brl END) AS media_fria
+  SELECT loja_id,
+         sum(CASE WHEN temp_max_c >= 28 THEN CAST(round(receita_total_brl * 10000) AS HUGEINT) END) AS sh,
+         count(CASE WHEN temp_max_c >= 28 THEN receita_total_brl END) AS nh,
+         sum(CASE WHEN temp_max_c < 20 THEN CAST(round(receita_total_brl * 10000) AS HUGEINT) END) AS sc,
+         count(CASE WHEN temp_max_c < 20 THEN receita_total_brl END) AS nc
   FROM mart_vendas_clima WHERE temp_max_c IS NOT NULL GROUP BY loja_id
+), m AS (
+  SELECT loja_id,
+         CASE WHEN nh > 0 THEN CAST(sh AS DOUBLE) / nh / 10000.0 END AS media_quente,
+         CASE WHEN nc > 0 THEN CAST(sc AS DOUBLE) / nc / 10000.0 END AS media_fria
+  FROM s
 )
 SELECT loja_id, media_quente, media_fria,
        CASE WHEN media_fria IS NULL OR media_fria = 0 THEN NULL ELSE media_quente / media_fria END AS uplift
-FROM s
+FROM m

@@ -1,17 +1,25 @@
--- Slope and correlation of daily revenue on maximum temperature per store.
+-- Slope and correlation of daily revenue on maximum temperature per store, from exact integer sums.
 WITH p AS (
   SELECT loja_id,
-         CASE WHEN temp_max_c IS NOT NULL AND receita_total_brl IS NOT NULL THEN temp_max_c END AS x,
-         CASE WHEN temp_max_c IS NOT NULL AND receita_total_brl IS NOT NULL THEN receita_total_brl END AS y
+         CASE WHEN temp_max_c IS NOT NULL AND receita_total_brl IS NOT NULL
+              THEN CAST(round(temp_max_c * 10000) AS HUGEINT) END AS x,
+         CASE WHEN temp_max_c IS NOT NULL AND receita_total_brl IS NOT NULL
+              THEN CAST(round(receita_total_brl * 10000) AS HUGEINT) END AS y
   FROM mart_vendas_clima
 ), s AS (
-  SELECT loja_id, count(x) AS pares, covar_pop(y, x) AS cxy, var_pop(x) AS vx, var_pop(y) AS vy
+  SELECT loja_id, count(x) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(y * y) AS syy, sum(x * y) AS sxy
   FROM p GROUP BY loja_id
-), r AS (
-  SELECT loja_id, CAST(pares AS BIGINT) AS pares,
-         CASE WHEN pares >= 2 AND vx > 0 THEN cxy / vx END AS inclinacao,
-         CASE WHEN pares >= 2 AND vx > 0 AND vy > 0 THEN cxy / (sqrt(vx) * sqrt(vy)) END AS correlacao
+), d AS (
+  SELECT loja_id, n,
+         CAST(n * sxy - sx * sy AS DOUBLE) AS num,
+         CAST(n * sxx - sx * sx AS DOUBLE) AS dx,
+         CAST(n * syy - sy * sy AS DOUBLE) AS dy
   FROM s
+), r AS (
+  SELECT loja_id, CAST(n AS BIGINT) AS pares,
+         CASE WHEN n >= 2 AND dx > 0 THEN num / dx END AS inclinacao,
+         CASE WHEN n >= 2 AND dx > 0 AND dy > 0 THEN num / sqrt(dx * dy) END AS correlacao
+  FROM d
 )
 SELECT *, CAST(row_number() OVER (ORDER BY inclinacao DESC NULLS LAST, loja_id ASC NULLS LAST) AS INTEGER) AS posicao
 FROM r
