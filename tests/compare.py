@@ -32,7 +32,7 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rows
 
 
-def _norm(v):
+def _norm(v, exact: bool = False):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -42,7 +42,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v if exact else round(v, 6)
     if isinstance(v, int):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -56,28 +56,33 @@ def _key(row):
     return tuple((0, "") if x is None else (1, str(x)) for x in row)
 
 
-def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+def normalized(rows, exact: bool = False) -> list[tuple]:
+    return sorted((tuple(_norm(v, exact) for v in r) for r in rows), key=_key)
 
 
-def _close(a, b) -> bool:
+def _close(a, b, exact: bool = False) -> bool:
+    if exact:
+        return a == b
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
     return a == b
 
 
-def diff(spark_cols, spark_rows, ref_cols, ref_rows, limit: int = 5) -> list[str]:
-    """Human-readable differences; empty when the results match."""
+def diff(spark_cols, spark_rows, ref_cols, ref_rows, limit: int = 5, exact: bool = False) -> list[str]:
+    """Human-readable differences; empty when the results match.
+
+    With `exact`, doubles must be identical, not merely close.
+    """
     problems = []
     if list(spark_cols) != list(ref_cols):
         problems.append(f"columns differ: {spark_cols} vs {ref_cols}")
         return problems
-    a, b = normalized(spark_rows), normalized(ref_rows)
+    a, b = normalized(spark_rows, exact), normalized(ref_rows, exact)
     if len(a) != len(b):
         problems.append(f"row counts differ: spark {len(a)} vs reference {len(b)}")
     for ra, rb in zip(a, b):
         if len(problems) >= limit:
             break
-        if not all(_close(x, y) for x, y in zip(ra, rb)):
+        if not all(_close(x, y, exact) for x, y in zip(ra, rb)):
             problems.append(f"spark {ra} != reference {rb}")
     return problems

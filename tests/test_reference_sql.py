@@ -1,4 +1,5 @@
-"""Each query with reference SQL returns the same multiset of rows as DuckDB."""
+"""Each query with reference SQL returns the same multiset of rows as DuckDB,
+value for value: money is exact and statistics come from exact sums."""
 
 from __future__ import annotations
 
@@ -27,4 +28,4 @@ def test_matches_reference(spark, data_root, folder_name, name):
     df = JOBS[name](spark, str(folder))
     got = [tuple(r) for r in df.collect()]
     cols, expected = duckdb_rows(str(folder), reference_sql.query_sql(name))
-    assert not diff(df.columns, got, cols, expected)
+    assert not diff(df.columns, got, cols, expected, exact=True)
