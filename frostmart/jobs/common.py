@@ -6,9 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostmart.plans.marts import mart_customers, mart_daily_store_weather, mart_flavor_temperature
 from frostmart.plans.staging import stage_sales, stage_weather
+from frostmart.session import shared_folder
+from frostmart.sources.catalog import Warehouse
 from frostmart.sources.inputs import InputFolder
 
 
+def job_warehouse(spark: SparkSession) -> Warehouse:
+    """The warehouse the jobs write to, below the cluster's shared folder."""
+    return Warehouse(spark, f"{shared_folder(spark)}/warehouse")
+
+
+def job_output(spark: SparkSession, name: str) -> str:
+    """A fixed output folder of a job below the shared folder; reruns replace it."""
+    return f"{shared_folder(spark)}/outputs/{name}"
+
+
+def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Replace warehouse table `name` with `df` and return the written table."""
+    wh = job_warehouse(spark)
+    return wh.table(wh.overwrite(df, name))
+
+
 def staged_sales(spark: SparkSession, folder: str) -> DataFrame:
     inputs = InputFolder(spark, folder)
     return stage_sales(inputs.vendas_historico(), inputs.vendas_recentes())

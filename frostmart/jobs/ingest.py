@@ -12,13 +12,12 @@ from frostmart.config import (
     RECENT_SOURCE,
     RECENT_TO_CANONICAL,
 )
-from frostmart.jobs.common import staged_sales, staged_weather
+from frostmart.jobs.common import job_output, job_warehouse, staged_sales, staged_weather, write_table
 from frostmart.operators import schema as schema_ops
 from frostmart.operators.sets import concat_by_name, dedup_exact, union_sources
 from frostmart.plans import quality
 from frostmart.plans.staging import STAGED_SALES_COLUMNS, canonical_sales, stage_sales_by_source, stage_source
 from frostmart.plans.warehouse import load_raw_sales
-from frostmart.session import shared_folder
 from frostmart.sources.catalog import Warehouse
 from frostmart.sources.csv_sink import as_export_text, csv_write
 from frostmart.sources.exports import (
@@ -32,16 +31,6 @@ from frostmart.sources.exports import (
 from frostmart.sources.inputs import InputFolder
 
 
-def job_warehouse(spark: SparkSession) -> Warehouse:
-    """The warehouse the jobs write to, below the cluster's shared folder."""
-    return Warehouse(spark, f"{shared_folder(spark)}/warehouse")
-
-
-def job_output(spark: SparkSession, name: str) -> str:
-    """A fixed output folder of a job below the shared folder; reruns replace it."""
-    return f"{shared_folder(spark)}/outputs/{name}"
-
-
 def _sources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     inputs = InputFolder(spark, folder)
     return inputs.vendas_historico(), inputs.vendas_recentes()
@@ -145,8 +134,23 @@ def lenient_age_parse_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.lenient_age_parse(texts)
 
 
+def _tagged_canonical(spark: SparkSession, folder: str) -> DataFrame:
+    historico, recentes = _sources(spark, folder)
+    return canonical_sales(historico).withColumn("fonte", F.lit(HISTORICAL_SOURCE)).unionByName(
+        canonical_sales(recentes, RECENT_TO_CANONICAL).withColumn("fonte", F.lit(RECENT_SOURCE))
+    )
+
+
+SALES_QUARANTINE = "quarentena_vendas"
+
+
 def strict_cast_validation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid, NULL and invalid cells of the numeric columns before staging."""
+    """Valid, NULL and invalid cells of the numeric columns before staging.
+
+    The offending rows, with their source table, replace the
+    `quarentena_vendas` table; staging itself fails on any of them.
+    """
+    write_table(spark, quality.invalid_numeric_rows(_tagged_canonical(spark, folder)), SALES_QUARANTINE)
     return quality.strict_cast_validation(_both_canonical(spark, folder))
 
 
@@ -219,8 +223,4 @@ def merge_source_partition(spark: SparkSession, wh: Warehouse, table: str, stage
 def invalid_numeric_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales rows whose units, price or revenue text would fail staging,
     with their source table and the offending columns."""
-    historico, recentes = _sources(spark, folder)
-    tagged = canonical_sales(historico).withColumn("fonte", F.lit(HISTORICAL_SOURCE)).unionByName(
-        canonical_sales(recentes, RECENT_TO_CANONICAL).withColumn("fonte", F.lit(RECENT_SOURCE))
-    )
-    return quality.invalid_numeric_rows(tagged)
+    return quality.invalid_numeric_rows(_tagged_canonical(spark, folder))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostmart.config import RECENT_SOURCE, RECENT_TO_CANONICAL, RECENT_WINDOW_START
-from frostmart.jobs.common import customer_mart, daily_mart, flavor_mart, staged_sales, staged_weather
+from frostmart.jobs.common import customer_mart, daily_mart, flavor_mart, staged_sales, staged_weather, write_table
 from frostmart.plans import analyses
 from frostmart.plans.marts import join_weather
 from frostmart.plans.staging import stage_source
@@ -18,28 +18,32 @@ from frostmart.sources.inputs import InputFolder
 
 
 def stage_sales_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged sales: both exports cleaned, deduplicated per source, typed, flagged."""
-    return staged_sales(spark, folder)
+    """Staged sales: both exports cleaned, deduplicated per source, typed,
+    flagged; replaces table `stg_vendas`."""
+    return write_table(spark, staged_sales(spark, folder), "stg_vendas")
 
 
 def stage_weather_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged weather: typed, repeats and conflicts kept."""
-    return staged_weather(spark, folder)
+    """Staged weather: typed, repeats and conflicts kept; replaces table `stg_clima`."""
+    return write_table(spark, staged_weather(spark, folder), "stg_clima")
 
 
 def mart_daily_store_weather_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily store metrics with the day's weather and temperature band."""
-    return daily_mart(spark, folder)
+    """Daily store metrics with the day's weather and temperature band;
+    replaces table `mart_vendas_clima`."""
+    return write_table(spark, daily_mart(spark, folder), "mart_vendas_clima")
 
 
 def mart_flavor_temperature_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Units and revenue per product, flavour and temperature band."""
-    return flavor_mart(spark, folder)
+    """Units and revenue per product, flavour and temperature band;
+    replaces table `mart_sabor_temperatura`."""
+    return write_table(spark, flavor_mart(spark, folder), "mart_sabor_temperatura")
 
 
 def mart_customers_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per customer: name, favourite store, purchases, revenue, ticket."""
-    return customer_mart(spark, folder)
+    """Per customer: name, favourite store, purchases, revenue, ticket;
+    replaces table `mart_clientes`."""
+    return write_table(spark, customer_mart(spark, folder), "mart_clientes")
 
 
 def sales_with_weather(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostmart.jobs.ingest import job_output, job_warehouse
+from frostmart.jobs.common import job_output, job_warehouse, write_table
 from frostmart.plans.warehouse import load_raw_weather
 from frostmart.sources.inputs import InputFolder
 from frostmart.sources.snapshot import read_snapshot, write_snapshot
@@ -22,9 +22,20 @@ def geocode_cities_job(spark: SparkSession, folder: str, run: int = 3) -> DataFr
     return geocode_cities(inputs.respostas_geocodificacao(), inputs.coordenadas_cidades(), run)
 
 
+WEATHER_QUARANTINE = "quarentena_clima"
+
+
 def weather_fetch_parse_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every good stored weather response as one row per city and day."""
-    return parse_weather_responses(InputFolder(spark, folder).respostas_clima())
+    """Every good stored weather response as one row per city and day.
+
+    The rejected responses, with their reason, replace the
+    `quarentena_clima` table.
+    """
+    from frostmart.sources.weather_api import weather_quarantine
+
+    responses = InputFolder(spark, folder).respostas_clima()
+    write_table(spark, weather_quarantine(responses), WEATHER_QUARANTINE)
+    return parse_weather_responses(responses)
 
 
 def weather_source_with_fallback_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,3 +107,27 @@ def test_recent_ingest_from_csv_landing(spark, small, scratch):
     start_recent_sales_ingest(spark, landing, out, ckpt, fmt="csv").awaitTermination()
     expected = stage_source(recent, "vendas_recentes", RECENT_TO_CANONICAL).drop("fonte")
     assert same(spark.read.parquet(out), expected)
+
+
+def test_model_jobs_replace_their_tables(spark, small):
+    from frostmart.jobs import sales as sales_jobs
+    from frostmart.jobs.common import job_warehouse
+
+    first = sales_jobs.stage_sales_job(spark, small).count()
+    second = sales_jobs.stage_sales_job(spark, small).count()
+    assert first == second == staged_sales(spark, small).count()
+    assert job_warehouse(spark).table("stg_vendas").count() == first
+    sales_jobs.mart_daily_store_weather_job(spark, small)
+    assert same(job_warehouse(spark).table("mart_vendas_clima"), daily_mart(spark, small))
+
+
+def test_quarantine_tables_are_written(spark, small):
+    from frostmart.jobs import ingest as ingest_jobs
+    from frostmart.jobs import weather as weather_jobs
+    from frostmart.jobs.common import job_warehouse
+
+    weather_jobs.weather_fetch_parse_job(spark, small)
+    reasons = {r.motivo for r in job_warehouse(spark).table("quarentena_clima").collect()}
+    assert reasons <= {"no response", "status", "no daily", "unequal lengths"} and reasons
+    ingest_jobs.strict_cast_validation_job(spark, small)
+    assert job_warehouse(spark).table("quarentena_vendas").count() == 0

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from frostmart.jobs import sales, weather
-from frostmart.jobs.common import daily_mart, staged_sales
+from frostmart.jobs.common import customer_mart, daily_mart, flavor_mart, staged_sales
 from tests.compare import diff
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
@@ -17,19 +17,19 @@ def plan(df) -> str:
 
 
 @pytest.mark.parametrize(
-    "job",
+    "build",
     [
-        sales.stage_sales_job,
-        sales.mart_daily_store_weather_job,
-        sales.mart_flavor_temperature_job,
-        sales.mart_customers_job,
+        staged_sales,
+        daily_mart,
+        flavor_mart,
+        customer_mart,
         sales.avg_revenue_by_band_store,
         sales.temperature_effect_by_store,
         sales.store_loyalty,
     ],
 )
-def test_sales_path_has_no_python(spark, small, job):
-    text = plan(job(spark, small))
+def test_sales_path_has_no_python(spark, small, build):
+    text = plan(build(spark, small))
     assert not any(node in text for node in PYTHON_NODES)
 
 
@@ -40,7 +40,7 @@ def test_weather_join_is_broadcast(spark, small):
 
 
 def test_marts_have_no_window_over_sales(spark, small):
-    for df in (daily_mart(spark, small), sales.mart_customers_job(spark, small)):
+    for df in (daily_mart(spark, small), customer_mart(spark, small)):
         assert "Window" not in plan(df)
 
 
