@@ -1,0 +1 @@
+"""Spark jobs and operators for a retail sales and weather warehouse."""

@@ -1,0 +1 @@
+"""Jobs that take a Spark session and an input folder and return a DataFrame."""

@@ -1,0 +1 @@
+"""DataFrame operators: schema reconciliation, sets, aggregates, ranking, joins, sketches and synthetic data."""

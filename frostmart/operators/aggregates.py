@@ -55,12 +55,13 @@ def group_money_mean(
 def value_counts(df: DataFrame, column: str, count_name: str = "contagem") -> DataFrame:
     """Frequency of each value, NULL included, with a 1-based rank.
 
-    Most frequent first; ties by value ascending with NULL last.
+    Most frequent first; ties by value ascending with NULL last. The column
+    may have many distinct values, so positions come from a distributed sort.
     """
-    from frostmart.operators.ranking import with_position
+    from frostmart.operators.ranking import with_sorted_position
 
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    return with_position(
+    return with_sorted_position(
         counts, [F.col(count_name).desc(), F.col(column).asc_nulls_last()], "posicao"
     ).select(column, count_name, "posicao")
 

@@ -1,0 +1 @@
+"""Table-level plans: staging, marts, warehouse refresh, quality checks, analyses, estimates and the forecast."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs for landed sales files."""
