@@ -1,0 +1,9 @@
+-- Rows of each warehouse table after a refresh that serves the weather snapshot (run 2).
+SELECT 'raw.vendas_historico' AS tabela, CAST((SELECT count(*) FROM vendas_historico) AS BIGINT) AS linhas
+UNION ALL SELECT 'raw.vendas_recentes', (SELECT count(*) FROM vendas_recentes)
+UNION ALL SELECT 'raw.clima', (SELECT count(*) FROM clima_bruto)
+UNION ALL SELECT 'stg_vendas', (SELECT count(*) FROM stg_vendas)
+UNION ALL SELECT 'stg_clima', (SELECT count(*) FROM stg_clima)
+UNION ALL SELECT 'mart_vendas_clima', (SELECT count(*) FROM mart_vendas_clima)
+UNION ALL SELECT 'mart_sabor_temperatura', (SELECT count(*) FROM mart_sabor_temperatura)
+UNION ALL SELECT 'mart_clientes', (SELECT count(*) FROM mart_clientes)
