@@ -71,6 +71,24 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     )
 
 
+def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The rows of `docs`, all columns, that represent their near-duplicate class.
+
+    These are the documents with the smallest doc_id of their class. Of rows
+    that repeat both doc_id and text, one stays.
+    """
+    classes = written(near_duplicate_classes(docs), "classes")
+    chosen = written(
+        classes.groupBy(F.col("doc_id").alias("chosen"))
+        .agg(F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first"), (F.count("*") > 1).alias("again"))
+        .where("first").select("chosen", "again"),
+        "class-representatives",
+    )
+    kept = docs.join(sized(chosen), F.col("doc_id").eqNullSafe(F.col("chosen")))
+    once = kept.where(~F.col("again")).select(docs.columns)
+    return once.union(kept.where("again").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+
+
 def _shingle_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted shingle hashes, where each text's begin, and a hash of each whole set."""
     data, text_start = text_bytes(batch.column("text"))
