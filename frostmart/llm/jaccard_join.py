@@ -63,8 +63,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classed = described.join(
         connected_components(links).withColumnRenamed("node", "content"), "content", "left"
     ).select("doc_id", "n_shingles", F.coalesce("component", "content").alias("class"))
-    smallest = classed.groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    return classed.join(smallest, "class").select(
+    # Written first, so that the join deals both sides anew and Spark can split a huge class.
+    smallest = written(classed.groupBy("class").agg(F.min("doc_id").alias("smallest")), "smallest-ids")
+    return classed.join(sized(smallest), "class").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"),
