@@ -21,7 +21,9 @@ from tokenizers import Tokenizer
 from frostmart.llm.words import Words, bounded_slices, find_words, ranges, text_bytes
 
 #: Distinct words in a task's table at most; beyond it, the table starts anew.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 400_000
+#: Texts decoded at a time.
+DECODED_ROWS = 256
 
 
 class WordTable:
@@ -72,38 +74,53 @@ def _load(name: str) -> Tokenizer:
     return tokenizer
 
 
+def _encode(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    table = WordTable(_load(name))
+    for batch in bounded_slices(batches):
+        words = find_words(*text_bytes(batch.column("text")))
+        ids, length = table.encode(words)
+        total = np.concatenate([[0], np.cumsum(length)])
+        lists = pa.ListArray.from_arrays(pa.array(total[words.first].astype(np.int32)), pa.array(ids))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
+
+
+def _decode(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    tokenizer = _load(name)
+    pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
+    for batch in batches:
+        for at in range(0, batch.num_rows, DECODED_ROWS):
+            part = batch.slice(at, DECODED_ROWS)
+            ids = part.column("ids")
+            bounds = pc.subtract(ids.offsets, ids.offsets[0])
+            text = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.take(ids.flatten())), " ")
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, text], names=["doc_id", "ids", "text"])
+
+
+def _id_type(df: DataFrame) -> str:
+    return df.schema["doc_id"].dataType.simpleString()
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, ids) for every row of `docs`: the ids of its whole text, without special
     tokens around it. Null and empty texts have none."""
     name = _share(docs, tokenizer_file)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(_load(name))
-        for batch in bounded_slices(batches):
-            words = find_words(*text_bytes(batch.column("text")))
-            ids, length = table.encode(words)
-            total = np.concatenate([[0], np.cumsum(length)])
-            lists = pa.ListArray.from_arrays(pa.array(total[words.first].astype(np.int32)), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _encode(batches, name), f"doc_id {_id_type(docs)}, ids array<int>"
+    )
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, ids, text): the pieces of the ids, special tokens included, with a space between."""
     name = _share(encoded, tokenizer_file)
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decode(batches, name), f"doc_id {_id_type(encoded)}, ids array<int>, text string"
+    )
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(name)
-        pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = part.column("ids")
-                bounds = pc.subtract(ids.offsets, ids.offsets[0])
-                text = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.take(ids.flatten())), " ")
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, text], names=["doc_id", "ids", "text"])
-
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """`decode_ids` of `encode_texts`, in one Python process per task instead of two."""
+    name = _share(docs, tokenizer_file)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decode(_encode(batches, name), name),
+        f"doc_id {_id_type(docs)}, ids array<int>, text string",
+    )

@@ -137,7 +137,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Token ids of every document, with digests of them and of the text that they decode to."""
     file = f"{tokenizer_folder or os.environ['TOKENIZER_DIR']}/{TOKENIZER}"
-    decoded = bpe_encoding.decode_ids(bpe_encoding.encode_texts(docs, file), file)
+    decoded = bpe_encoding.encode_and_decode(docs, file)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
