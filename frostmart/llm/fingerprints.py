@@ -9,7 +9,7 @@ expression or a DataFrame plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 from frostmart.llm.shared import lower_ascii
 
@@ -17,6 +17,11 @@ SIZE = 128
 SHINGLE_WORDS = 5
 
 
+def _reading_order() -> WindowSpec:
+    """Documents of a range of ids, one after the other: both uses share one shuffle and sort."""
+    return Window.partitionBy("part").orderBy("after", "place", "text")
+
+
 def with_sketch(df: DataFrame, text: str, name: str, k: int = SIZE) -> DataFrame:
     """`df` with the fingerprint of column `text` as column `name`.
 
@@ -76,7 +81,7 @@ def merge_sketches(df: DataFrame, group: str, sketch: str, k: int = SIZE) -> Dat
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text, copied) where next_text is that of the next doc_id.
+    """`doc_id` and `text` with the `next_text`, that of the next doc_id.
 
     The last document is followed by the first. Repeated ids follow each other
     in order of their text; a null id comes before all others.
@@ -112,10 +117,9 @@ def with_next_text(docs: DataFrame) -> DataFrame:
             )
         ).alias("to"),
     )
-    order = Window.partitionBy("to.part").orderBy("to.after", "place", "text")
+    dealt = dealt.select("doc_id", "text", "place", "to.part", "to.after")
     return dealt.select(
-        "doc_id", "text", F.lead("text").over(order).alias("next_text"), (F.col("to.after") > 0).alias("copied"),
-        "to", "place",
+        "*", F.lead("text").over(_reading_order()).alias("next_text"), (F.col("after") > 0).alias("copied")
     )
 
 
@@ -142,8 +146,7 @@ def edited_likeness(docs: DataFrame, k: int = SIZE) -> DataFrame:
         "edited",
         F.when(~F.col("copied"), F.concat(F.left("text", (chars - half).cast("int")), F.left("next_text", half))),
     )
-    order = Window.partitionBy("to.part").orderBy("to.after", "place", "text")
-    sketched = with_sketch(paired, "text", "sketch", k).withColumn("next_sketch", F.lead("sketch").over(order))
+    sketched = with_sketch(paired, "text", "sketch", k).withColumn("next_sketch", F.lead("sketch").over(_reading_order()))
     return with_sketch(sketched.where(~F.col("copied")), "edited", "edited_sketch", k).select(
         "doc_id", "text", "edited", "sketch", "edited_sketch", "next_sketch"
     )
