@@ -8,6 +8,7 @@ Decoding joins ids to the pieces of the vocabulary.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,6 +69,8 @@ def _share(df: DataFrame, tokenizer_file: str) -> str:
 
 
 def _load(name: str) -> Tokenizer:
+    # Spark already runs a task per core; threads of the tokenizer would only add memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.no_truncation()
     tokenizer.no_padding()

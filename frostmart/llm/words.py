@@ -44,7 +44,7 @@ SPACED = byte_kinds(separator=WHITE_SPACE)
 def _power_table(base: np.uint64, n: int) -> np.ndarray:
     """Powers 0 to n-1 of `base` modulo 2**64."""
     if len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 22), base, np.uint64)
+        steps = np.full(max(n, 1 << 21), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
     return _powers[base][:n]
@@ -163,7 +163,7 @@ def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 def bounded_slices(
-    batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 4_000_000
+    batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 2_000_000
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches of at most `max_bytes` of `column`, or one row.
 
