@@ -180,3 +180,5 @@ def bounded_slices(
             upto = min(max(at + 1, int(np.searchsorted(total, room, "right"))), at + SLICE_ROWS)
             yield batch.slice(at, upto - at)
             at = upto
+    # Spark keeps the Python process for later tasks; Arrow would keep this one's memory with it.
+    pa.default_memory_pool().release_unused()
