@@ -204,14 +204,19 @@ def merge_recent_into_staging_job(spark: SparkSession, folder: str) -> DataFrame
     wh.overwrite(stage_sales_by_source(historico, empty_recent), table, partition_by=("fonte",))
     for _ in range(2):
         merge_source_partition(
-            spark, wh, table, stage_source(recentes, RECENT_SOURCE, RECENT_TO_CANONICAL)
+            spark, wh, table, RECENT_SOURCE, stage_source(recentes, RECENT_SOURCE, RECENT_TO_CANONICAL)
         )
     return wh.table(table)
 
 
-def merge_source_partition(spark: SparkSession, wh: Warehouse, table: str, staged: DataFrame) -> None:
-    """Replace the partitions of the sources present in `staged`, leaving the
-    others untouched (dynamic partition overwrite)."""
+def merge_source_partition(
+    spark: SparkSession, wh: Warehouse, table: str, source: str, staged: DataFrame
+) -> None:
+    """Replace the rows of `source` in a table partitioned by `fonte` with `staged`, which may
+    be empty, leaving other sources untouched (dynamic partition overwrite)."""
+    if staged.isEmpty():
+        spark.sql(f"ALTER TABLE {wh.qualified(table)} DROP IF EXISTS PARTITION (fonte = '{source}')")
+        return
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

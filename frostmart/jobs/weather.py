@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from frostmart.jobs.common import job_output, job_warehouse, write_table
 from frostmart.plans.warehouse import load_raw_weather
 from frostmart.sources.inputs import InputFolder
+from frostmart.session import new_run_folder
 from frostmart.sources.snapshot import read_snapshot, write_snapshot
 from frostmart.sources.weather_api import (
     geocode_cities,
@@ -54,10 +55,13 @@ def weather_snapshot_write_job(spark: SparkSession, folder: str, run: int = 1) -
 
 
 def load_raw_weather_job(spark: SparkSession, folder: str, run: int = 1) -> DataFrame:
-    """Load `raw.clima` from one stored fetch run (live rows refresh the snapshot)."""
+    """Load `raw.clima` from one stored fetch run, or the weather last loaded (`clima_bruto`)
+    if any request of the run failed."""
     wh = job_warehouse(spark)
-    snapshot = job_output(spark, "weather_snapshot")
-    loaded = load_raw_weather(wh, InputFolder(spark, folder).respostas_clima(), snapshot, run)
+    inputs = InputFolder(spark, folder)
+    snapshot = new_run_folder(spark, "weather-snapshot")
+    write_snapshot(inputs.clima_bruto(), snapshot)
+    loaded = load_raw_weather(wh, inputs.respostas_clima(), snapshot, run)
     return wh.table(loaded.table)
 
 

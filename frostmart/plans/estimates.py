@@ -10,7 +10,6 @@ from frostmart.functions.numbers import as_double, money_sum
 from frostmart.operators.sketches import heavy_hitters
 from frostmart.session import checkpointed
 
-WALK_IN_CUSTOMER = "CLI0000000000"
 
 
 def approx_top_flavor_pairs(sales: DataFrame, share: float = 0.05, epsilon: float = 0.0025) -> DataFrame:
@@ -51,11 +50,9 @@ def store_day_anomalies(sales: DataFrame, threshold: float = 3.5) -> DataFrame:
     )
 
 
-def customer_features(sales: DataFrame, walk_in: str | None = WALK_IN_CUSTOMER) -> DataFrame:
+def customer_features(sales: DataFrame) -> DataFrame:
     """Purchase frequency, spending, ticket and loyalty per identified customer."""
     identified = sales.where(F.col("cliente_id").isNotNull())
-    if walk_in:
-        identified = identified.where(F.col("cliente_id") != F.lit(walk_in))
     per_store = identified.groupBy("cliente_id", "loja_id").agg(
         F.count(F.lit(1)).alias("_n"), money_sum(F.col("receita_brl")).alias("_r"), F.count("receita_brl").alias("_nr")
     )
@@ -76,7 +73,7 @@ def customer_features(sales: DataFrame, walk_in: str | None = WALK_IN_CUSTOMER)
     )
 
 
-def customer_segments(sales: DataFrame, walk_in: str | None = WALK_IN_CUSTOMER) -> DataFrame:
+def customer_segments(sales: DataFrame) -> DataFrame:
     """Rule-based segments on frequency, spending, ticket and store loyalty.
 
     Thresholds are the quartiles of the customer base (approximate quantile
@@ -85,7 +82,7 @@ def customer_segments(sales: DataFrame, walk_in: str | None = WALK_IN_CUSTOMER)
     'ticket_alto' (large purchases), 'ocasional' (rare), else 'regular'.
     """
     # Checkpointed so that the quantiles and the labels read one computation.
-    feats = checkpointed(customer_features(sales, walk_in))
+    feats = checkpointed(customer_features(sales))
     q = feats.agg(
         F.percentile_approx("compras", [0.25, 0.5, 0.75], 10000).alias("c"),
         F.percentile_approx("receita_total_brl", [0.75], 10000).alias("r"),

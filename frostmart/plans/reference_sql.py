@@ -18,23 +18,13 @@ SQL_DIR = Path(__file__).with_name("sql")
 LAYERS: tuple[tuple[str, str], ...] = (
     ("canonical_historico", "canonical_historico"),
     ("canonical_recentes", "canonical_recentes"),
-    ("stg_vendas", "stage_sales"),
     ("stg_clima", "stage_weather"),
-    ("sales_with_weather", "sales_with_weather"),
-    ("mart_vendas_clima", "mart_daily_store_weather"),
-    ("mart_sabor_temperatura", "mart_flavor_temperature"),
-    ("mart_clientes", "mart_customers"),
     ("stage_recent_only", "stage_recent_only"),
 )
 
 # Queries answered directly by a shared layer.
 LAYER_QUERIES = {
-    "stage_sales": "stg_vendas",
     "stage_weather": "stg_clima",
-    "sales_with_weather": "sales_with_weather",
-    "mart_daily_store_weather": "mart_vendas_clima",
-    "mart_flavor_temperature": "mart_sabor_temperatura",
-    "mart_customers": "mart_clientes",
 }
 
 

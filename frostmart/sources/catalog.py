@@ -1,13 +1,15 @@
 """The warehouse catalog: namespaces, table replacement, listing and counts.
 
 Tables are written as Parquet at explicit paths below a warehouse root and
-registered in the session catalog. Overwrite mode replaces a table's content,
-so rerunning a job never appends; an explicit path keeps that working when a
-new session finds the files of an earlier one.
+registered in the session catalog. Each write goes to a folder of its own, to
+which the catalog then switches: rerunning a job never appends, and a write
+that fails leaves the table as it was. Folders of earlier writes stay until
+the warehouse's owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +48,15 @@ class Warehouse:
         )
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
-        """Create the namespace if needed and replace the table's content."""
+        """Create the namespace if needed and replace the table, once all rows are written."""
         ns, table = split_name(name, self.main_namespace)
         self.ensure_namespace(ns)
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(name))
+        path = f"{self.path(name)}-{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(*partition_by).parquet(path)
+        self.spark.sql(f"DROP TABLE IF EXISTS `{ns}`.`{table}`")
+        self.spark.catalog.createTable(f"`{ns}`.`{table}`", path, "parquet")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(f"`{ns}`.`{table}`")
+            self.spark.catalog.recoverPartitions(f"`{ns}`.`{table}`")
         return f"{ns}.{table}"
 
     def table(self, name: str) -> DataFrame:
@@ -69,10 +73,11 @@ LIST_SCHEMA = StructType(
 )
 
 
-def list_tables(spark: SparkSession, namespaces: Sequence[str]) -> DataFrame:
+def list_tables(spark: SparkSession, namespaces: Sequence[str], root: str | None = None) -> DataFrame:
     """User tables of the namespaces, ordered by namespace and name.
 
-    Reads catalog metadata only; views and temporary tables are left out.
+    Reads catalog metadata only; views and temporary tables are left out. With
+    `root`, only the tables that one warehouse keeps below this folder.
     """
     found = []
     for ns in namespaces:
@@ -81,12 +86,22 @@ def list_tables(spark: SparkSession, namespaces: Sequence[str]) -> DataFrame:
         for t in spark.catalog.listTables(ns):
             if t.isTemporary or (t.tableType or "").upper() == "VIEW":
                 continue
-            found.append((ns, t.name))
+            if root is None or _location(spark, ns, t.name).startswith(_plain(root) + "/"):
+                found.append((ns, t.name))
     found.sort()
     rows = [(ns, name, i + 1) for i, (ns, name) in enumerate(found)]
     return spark.createDataFrame(rows, LIST_SCHEMA)
 
 
+def _plain(path: str) -> str:
+    return path.removeprefix("file:").replace("///", "/").rstrip("/")
+
+
+def _location(spark: SparkSession, namespace: str, table: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED `{namespace}`.`{table}`")
+    return _plain(described.where("col_name = 'Location'").first()["data_type"])
+
+
 COUNT_SCHEMA = StructType(
     [
         StructField("esquema", StringType(), False),
@@ -96,9 +111,9 @@ COUNT_SCHEMA = StructType(
 )
 
 
-def table_row_counts(spark: SparkSession, namespaces: Sequence[str]) -> DataFrame:
-    """Row count of every user table of the namespaces, as one DataFrame."""
-    listed = list_tables(spark, namespaces).collect()
+def table_row_counts(spark: SparkSession, namespaces: Sequence[str], root: str | None = None) -> DataFrame:
+    """Row count of every table that `list_tables` finds, as one DataFrame."""
+    listed = list_tables(spark, namespaces, root).collect()
     parts = [
         spark.table(f"`{r['esquema']}`.`{r['tabela']}`").agg(
             F.lit(r["esquema"]).alias("esquema"),

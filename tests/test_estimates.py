@@ -101,6 +101,6 @@ def test_forecast_beats_store_mean(spark, small):
 def test_segments_cover_identified_customers(spark, small):
     sales = staged_sales(spark, small)
     seg = estimates.customer_segments(sales)
-    ids = sales.where(F.col("cliente_id").isNotNull() & (F.col("cliente_id") != estimates.WALK_IN_CUSTOMER)).select("cliente_id").distinct()
+    ids = sales.where(F.col("cliente_id").isNotNull()).select("cliente_id").distinct()
     assert seg.count() == ids.count()
     assert {r.segmento for r in seg.select("segmento").distinct().collect()} <= {"campeao", "fiel", "ticket_alto", "ocasional", "regular"}
