@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,12 @@ from frostmart.llm.words import Words, bounded_slices, find_words, ranges, text_
 
 #: Distinct words in a task's table at most; beyond it, the table starts anew.
 TABLE_WORDS = 400_000
+#: Bytes of text encoded at a time, and words in one call of the tokenizer, whose results
+#: take a hundred times the room of their ids.
+SLICE_BYTES = 500_000
+CALL_WORDS = 4096
 #: Texts decoded at a time.
-DECODED_ROWS = 256
+DECODED_ROWS = 64
 
 
 class WordTable:
@@ -52,11 +57,15 @@ class WordTable:
             raw = words.data.tobytes()
             at = seen[new]
             texts = [raw[a:b].decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             self.row.update(zip([codes[i] for i in new.tolist()], range(len(self.row), len(self.row) + len(new))))
-            counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            ids, counts = [self.ids], []
+            for first in range(0, len(texts), CALL_WORDS):
+                called = self.tokenizer.encode_batch_fast(texts[first : first + CALL_WORDS], add_special_tokens=False)
+                encoded = [e.ids for e in called]
+                counts += map(len, encoded)
+                ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.int32, counts.sum())])
+            self.ids = np.concatenate(ids)
         row = np.fromiter(map(self.row.__getitem__, codes), np.int64, len(codes))[place]
         length = self.first[row + 1] - self.first[row]
         return self.ids[ranges(self.first[row], length)], length
@@ -77,9 +86,9 @@ def _load(name: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
-    table = WordTable(_load(name))
-    for batch in bounded_slices(batches):
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
+    table = WordTable(tokenizer)
+    for batch in bounded_slices(batches, max_bytes=SLICE_BYTES):
         words = find_words(*text_bytes(batch.column("text")))
         ids, length = table.encode(words)
         total = np.concatenate([[0], np.cumsum(length)])
@@ -87,8 +96,7 @@ def _encode(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
 
 
-def _decode(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
-    tokenizer = _load(name)
+def _decode(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
     pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
     for batch in batches:
         for at in range(0, batch.num_rows, DECODED_ROWS):
@@ -108,7 +116,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     tokens around it. Null and empty texts have none."""
     name = _share(docs, tokenizer_file)
     return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _encode(batches, name), f"doc_id {_id_type(docs)}, ids array<int>"
+        lambda batches: _encode(batches, _load(name)), f"doc_id {_id_type(docs)}, ids array<int>"
     )
 
 
@@ -116,14 +124,16 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, ids, text): the pieces of the ids, special tokens included, with a space between."""
     name = _share(encoded, tokenizer_file)
     return encoded.select("doc_id", "ids").mapInArrow(
-        lambda batches: _decode(batches, name), f"doc_id {_id_type(encoded)}, ids array<int>, text string"
+        lambda batches: _decode(batches, _load(name)), f"doc_id {_id_type(encoded)}, ids array<int>, text string"
     )
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """`decode_ids` of `encode_texts`, in one Python process per task instead of two."""
     name = _share(docs, tokenizer_file)
-    return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _decode(_encode(batches, name), name),
-        f"doc_id {_id_type(docs)}, ids array<int>, text string",
-    )
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _load(name)
+        return _decode(_encode(batches, tokenizer), tokenizer)
+
+    return docs.select("doc_id", "text").mapInArrow(both, f"doc_id {_id_type(docs)}, ids array<int>, text string")
