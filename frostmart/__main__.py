@@ -2,6 +2,8 @@
 
     python -m frostmart <job> <input-folder> [--output PATH] [--format parquet|csv|json] [--show N]
 
+    python -m frostmart refresh_warehouse <input-folder> [--warehouse PATH] [--sales-format parquet|csv] [--run N]
+
 Without --output the first rows are printed; with it the full result is
 written (replacing PATH). `python -m frostmart --list` lists the jobs.
 """
@@ -23,6 +25,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print")
+    refresh = parser.add_argument_group("refresh_warehouse")
+    refresh.add_argument("--warehouse", help="lasting folder of the warehouse")
+    refresh.add_argument("--sales-format", choices=["parquet", "csv"], help="format of the sales exports")
+    refresh.add_argument("--run", type=int, help="weather fetch to load, by default the latest")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -32,8 +38,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
+    options = {k: v for k in ("warehouse", "sales_format", "run") if (v := getattr(args, k)) is not None}
+    if options and args.job != "refresh_warehouse":
+        parser.error("--warehouse, --sales-format and --run belong to refresh_warehouse")
     spark = SparkSession.builder.appName(f"frostmart-{args.job}").getOrCreate()
-    df = JOBS[args.job](spark, args.folder)
+    df = JOBS[args.job](spark, args.folder, **options)
     if args.output:
         writer = df.write.mode("overwrite")
         if args.format == "csv":

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from frostmart.jobs.common import staged_sales, staged_weather
+from frostmart.operators import generators
 from frostmart.plans import estimates
 from frostmart.plans.forecast import revenue_forecast
 from frostmart.session import checkpointed
@@ -30,10 +32,15 @@ def revenue_forecast_from_weather(spark: SparkSession, folder: str) -> DataFrame
     return revenue_forecast(staged_sales(spark, folder), staged_weather(spark, folder))
 
 
+def generate_customers(spark: SparkSession, folder: str, seed: int = 42, n: int | None = None) -> DataFrame:
+    """Synthetic customers, as many as the staged sales identify unless `n` is given."""
+    if n is None:
+        n = staged_sales(spark, folder).select(F.countDistinct("cliente_id")).first()[0]
+    return generators.generate_customers(spark, n, seed)
+
+
 def generate_sales(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Synthetic sales for every store and day of the window, drawn from the
     stores, customers and catalog found in the staged sales."""
-    from frostmart.operators.generators import generate_sales as generate
-
     stores, customers, catalog = estimates.sales_dimensions(checkpointed(staged_sales(spark, folder)))
-    return generate(stores, customers, catalog, seed)
+    return generators.generate_sales(stores, customers, catalog, seed)

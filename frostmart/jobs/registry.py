@@ -4,7 +4,7 @@ Each job takes a Spark session and the folder holding the input tables and
 returns a DataFrame.
 """
 
-from frostmart.jobs import estimates, ingest, sales, weather
+from frostmart.jobs import estimates, ingest, refresh, sales, weather
 
 JOBS = {
     "stage_sales": sales.stage_sales_job,
@@ -85,4 +85,7 @@ JOBS = {
     "revenue_forecast_from_weather": estimates.revenue_forecast_from_weather,
     "customer_segments": estimates.customer_segments,
     "generate_sales": estimates.generate_sales,
+    "generate_customers": estimates.generate_customers,
+    "customer_retention_by_store": sales.customer_retention_by_store,
+    "refresh_warehouse": refresh.refresh_warehouse_job,
 }

@@ -96,6 +96,11 @@ def store_rank_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.store_rank_comparison(daily_mart(spark, folder))
 
 
+def customer_retention_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Part of each store's new customers who buy there again, by week of their first purchase."""
+    return analyses.customer_retention_by_store(staged_sales(spark, folder))
+
+
 def temperature_effect_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per store, slope and correlation of daily revenue on maximum temperature, ranked by slope."""
     return analyses.temperature_effect_by_store(daily_mart(spark, folder))

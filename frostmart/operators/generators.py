@@ -7,6 +7,8 @@ joins on a dense index, never lists brought to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,35 +20,38 @@ from frostmart.operators.synthetic import keyed_draw
 # Payment methods with their weights (out of 10).
 PAYMENT_WEIGHTS: tuple[tuple[str, int], ...] = (("pix", 5), ("cartao", 4), ("dinheiro", 1))
 
+# Common Brazilian first names and surnames for invented customers.
+FIRST_NAMES = (
+    "Aline", "Beatriz", "Bruno", "Camila", "Daniel", "Eduarda", "Felipe", "Gabriela", "Heitor", "Isabela", "Joana",
+    "Lucas", "Mariana", "Nicolas", "Olivia", "Paulo", "Renata", "Sofia", "Tiago", "Vitor",
+)
+SURNAMES = (
+    "Almeida", "Barbosa", "Cardoso", "Dias", "Esteves", "Ferreira", "Gomes", "Lima", "Machado", "Nogueira", "Oliveira",
+    "Pereira", "Ribeiro", "Santos", "Teixeira", "Vieira",
+)
+
 
 def _pick(draw: Column, size: int) -> Column:
     return (F.floor(draw * F.lit(size)) + 1).cast("bigint")
 
 
 def generate_customers(
-    spark: SparkSession, n: int, seed: int, first_names: DataFrame, surnames: DataFrame
+    spark: SparkSession,
+    n: int,
+    seed: int,
+    first_names: Sequence[str] = FIRST_NAMES,
+    surnames: Sequence[str] = SURNAMES,
 ) -> DataFrame:
-    """n customers: zero-padded ids, a first name and surname drawn from the
-    two name tables (column `nome`), age 16 to 72, gender F/M/Outro 48/48/4."""
-    firsts = with_sorted_position(first_names.select("nome").distinct(), [F.col("nome")], "_f")
-    lasts = with_sorted_position(surnames.select("nome").distinct(), [F.col("nome")], "_s")
-    n_first, n_last = firsts.count(), lasts.count()
-    key = F.col("_i").cast("string")
-    base = spark.range(n).withColumnRenamed("id", "_i").select(
-        "_i",
-        _pick(keyed_draw(seed, "first", key), n_first).alias("_f"),
-        _pick(keyed_draw(seed, "last", key), n_last).alias("_s"),
-        (F.lit(16) + F.floor(keyed_draw(seed, "age", key) * 57)).cast("int").alias("idade_cliente"),
-        keyed_draw(seed, "gender", key).alias("_g"),
-    )
-    named = base.join(firsts.withColumnRenamed("nome", "_first"), "_f").join(
-        lasts.withColumnRenamed("nome", "_last"), "_s"
-    )
-    gender = F.when(F.col("_g") < 0.48, "F").when(F.col("_g") < 0.96, "M").otherwise("Outro")
-    return named.select(
-        F.format_string("CLI%010d", F.col("_i") + 1).alias("cliente_id"),
-        F.concat_ws(" ", "_first", "_last").alias("nome_cliente"),
-        "idade_cliente",
+    """n customers, numbered from 1: id, first name and surname drawn from the
+    lists, age 16 to 72, gender F/M/Outro 48/48/4."""
+    number = F.col("id") + 1
+    draw = lambda salt: keyed_draw(seed, salt, number.cast("string"))
+    name = lambda salt, names: F.element_at(F.array(*map(F.lit, names)), _pick(draw(salt), len(names)).cast("int"))
+    gender = F.when(draw("gender") < 0.48, "F").when(draw("gender") < 0.96, "M").otherwise("Outro")
+    return spark.range(n).select(
+        F.format_string("CLI%05d", number).alias("cliente_id"),
+        F.concat_ws(" ", name("first", first_names), name("last", surnames)).alias("nome_cliente"),
+        (F.lit(16) + F.floor(draw("age") * 57)).cast("int").alias("idade_cliente"),
         gender.alias("genero_cliente"),
     )
 

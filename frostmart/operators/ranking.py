@@ -41,6 +41,15 @@ def with_sorted_position(df: DataFrame, order: Sequence[Column], name: str = "po
     return joined.withColumn(name, F.col("_offset") + within + 1).drop("_rid", "_part", "_offset")
 
 
+def with_rank(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add 1 + the number of rows with a greater `value`; NULL ranks after all others.
+
+    Equal values share the least of their positions, so no task sees all rows.
+    """
+    placed = with_sorted_position(df, [F.col(value).desc_nulls_last()], name)
+    return placed.withColumn(name, F.min(name).over(Window.partitionBy(value)).cast("int"))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "posicao") -> DataFrame:
     """Global top k by `order`, with positions 1..k.
 

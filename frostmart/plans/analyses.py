@@ -22,7 +22,7 @@ from frostmart.config import (
 from frostmart.functions.bands import temperature_band
 from frostmart.functions.numbers import as_double, exact_mean, line_amount, money, money_sum, money_total_sum
 from frostmart.operators.aggregates import group_money_mean, label_totals
-from frostmart.operators.ranking import most_frequent_per_group, top_k, top_n_per_group, with_position, with_sorted_position
+from frostmart.operators.ranking import most_frequent_per_group, top_k, top_n_per_group, with_rank, with_sorted_position
 
 
 # --- over mart_vendas_clima -------------------------------------------------
@@ -104,13 +104,7 @@ def store_rank_comparison(daily: DataFrame) -> DataFrame:
         "transacoes",
         F.try_divide(as_double(F.col("_receita")), F.col("transacoes").cast("double")).alias("ticket_brl"),
     )
-    by_revenue = Window.orderBy(F.col("receita_total_brl").desc_nulls_last())
-    by_ticket = Window.orderBy(F.col("ticket_brl").desc_nulls_last())
-    return per_store.select(
-        "*",
-        F.rank().over(by_revenue).cast("int").alias("rank_receita"),
-        F.rank().over(by_ticket).cast("int").alias("rank_ticket"),
-    )
+    return with_rank(with_rank(per_store, "receita_total_brl", "rank_receita"), "ticket_brl", "rank_ticket")
 
 
 # Temperatures and amounts are scaled to exact integers (four decimals kept),
@@ -155,7 +149,7 @@ def temperature_effect_by_store(daily: DataFrame) -> DataFrame:
         slope.alias("inclinacao"),
         corr.alias("correlacao"),
     )
-    ranked = with_position(
+    ranked = with_sorted_position(
         out, [F.col("inclinacao").desc_nulls_last(), F.col("loja_id").asc_nulls_last()]
     )
     return ranked.withColumn("posicao", F.col("posicao").cast("int"))
@@ -329,6 +323,34 @@ def ticket_by_customer_store(sales: DataFrame) -> DataFrame:
     return out.select("cliente_id", "loja_id", F.col("compras").cast("bigint"), "ticket_medio_brl")
 
 
+def customer_retention_by_store(sales: DataFrame) -> DataFrame:
+    """How many of a store's new customers buy there again in later weeks.
+
+    A customer joins a store's cohort in the week (from Monday) of the first
+    purchase there; `taxa` is the part of the cohort that bought
+    `semanas_depois` weeks later. Sales without customer, store or date are
+    left out.
+    """
+    weeks = (
+        sales.dropna(subset=["loja_id", "cliente_id", "data_venda"])
+        .select("loja_id", "cliente_id", F.date_trunc("week", "data_venda").cast("date").alias("_semana"))
+        .distinct()
+    )
+    joined = F.min("_semana").over(Window.partitionBy("loja_id", "cliente_id"))
+    counts = (
+        weeks.withColumn("semana_inicial", joined)
+        .groupBy(
+            "loja_id", "semana_inicial",
+            (F.date_diff("_semana", "semana_inicial") / 7).cast("int").alias("semanas_depois"),
+        )
+        .agg(F.count(F.lit(1)).alias("clientes"))
+    )
+    cohort = F.max(F.when(F.col("semanas_depois") == 0, F.col("clientes"))).over(
+        Window.partitionBy("loja_id", "semana_inicial")
+    )
+    return counts.withColumn("taxa", F.col("clientes") / cohort)
+
+
 def favorite_store_per_customer(sales: DataFrame) -> DataFrame:
     """Each identified customer's store with the most purchases."""
     identified = sales.where(F.col("cliente_id").isNotNull())

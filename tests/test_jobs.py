@@ -131,3 +131,20 @@ def test_quarantine_tables_are_written(spark, small):
     assert reasons <= {"no response", "status", "no daily", "unequal lengths"} and reasons
     ingest_jobs.strict_cast_validation_job(spark, small)
     assert job_warehouse(spark).table("quarentena_vendas").count() == 0
+
+
+def test_refresh_job_reads_csv_and_keeps_the_last_weather(spark, small, scratch):
+    from frostmart.jobs.refresh import refresh_warehouse_job
+    from frostmart.sources.csv_sink import csv_write
+
+    inputs = InputFolder(spark, small)
+    for name in ("vendas_historico", "vendas_recentes"):
+        csv_write(inputs.table(name), f"{scratch}/in/{name}.csv")
+    for name in ("clima_bruto", "respostas_clima"):
+        inputs.table(name).write.parquet(f"{scratch}/in/{name}.parquet")
+    live = dict(rows(refresh_warehouse_job(spark, f"{scratch}/in", f"{scratch}/wh", "csv", run=1)))
+    assert list(live) == list(WAREHOUSE_TABLES)
+    assert live["stg_vendas"] == staged_sales(spark, small).count()
+    # A request of run 2 failed: the weather of run 1 is served again.
+    after = dict(rows(refresh_warehouse_job(spark, f"{scratch}/in", f"{scratch}/wh", "csv", run=2)))
+    assert after == live and live["raw.clima"] != inputs.clima_bruto().count()

@@ -60,3 +60,30 @@ def test_favorite_join_and_any_value(spark):
     assert [tuple(r) for r in join_favorite(totals, broadcast_if_small(favorites)).collect()] == [("c1", 3, "LJ1")]
     names = spark.createDataFrame([("c1", None), ("c1", "Bia"), ("c1", "Ana")], "k string, nome string")
     assert [tuple(r) for r in group_any_value(names, ["k"], "nome").collect()] == [("c1", "Ana")]
+
+
+def test_store_ranks_share_ties_and_end_with_null(spark):
+    from frostmart.plans.analyses import store_rank_comparison
+
+    # Made-up store days: LJ1 and LJ2 tie on revenue, LJ4 has none.
+    days = [("LJ1", 60.0, 2), ("LJ1", 40.0, 3), ("LJ2", 100.0, 4), ("LJ3", 30.0, 1), ("LJ4", None, 2)]
+    daily = spark.createDataFrame(days, "loja_id string, receita_total_brl double, qtd_transacoes long")
+    found = {r.loja_id: (r.rank_receita, r.rank_ticket) for r in store_rank_comparison(daily).collect()}
+    assert found == {"LJ1": (1, 3), "LJ2": (1, 2), "LJ3": (3, 1), "LJ4": (4, 4)}
+
+
+def test_customers_return_in_later_weeks(spark):
+    from frostmart.plans.analyses import customer_retention_by_store
+
+    # Made-up purchases; 2026-06-01 is a Monday.
+    bought = [("LJ1", "a", "2026-06-01"), ("LJ1", "a", "2026-06-07"), ("LJ1", "a", "2026-06-15"), ("LJ1", "b", "2026-06-03"),
+              ("LJ1", "c", "2026-06-08"), ("LJ2", "a", "2026-06-15"), ("LJ1", None, "2026-06-01"), ("LJ1", "d", None)]
+    sales = spark.createDataFrame(bought, "loja_id string, cliente_id string, data_venda string").withColumn(
+        "data_venda", F.to_date("data_venda")
+    )
+    found = {(r.loja_id, str(r.semana_inicial), r.semanas_depois): (r.clientes, r.taxa)
+             for r in customer_retention_by_store(sales).collect()}
+    assert found == {
+        ("LJ1", "2026-06-01", 0): (2, 1.0), ("LJ1", "2026-06-01", 2): (1, 0.5),
+        ("LJ1", "2026-06-08", 0): (1, 1.0), ("LJ2", "2026-06-15", 0): (1, 1.0),
+    }

@@ -44,8 +44,7 @@ def test_generated_sales_are_deterministic_and_consistent(spark):
 
     # Made-up dimension tables for the test.
     stores = spark.createDataFrame([("LJ1", "Alto"), ("LJ2", "Baixo")], "loja_id string, cidade string")
-    names = spark.createDataFrame([("Ana",), ("Bia",), ("Caio",)], "nome string")
-    customers = generate_customers(spark, 50, 3, names, names)
+    customers = generate_customers(spark, 50, 3)
     catalog = spark.createDataFrame([("Pote", "Coco", 10.0, 20.0), ("Picole", "Uva", 4.5, 6.5)],
                                     "produto string, sabor string, preco_min double, preco_max double")
     a = generate_sales(stores, customers, catalog, 9, "2026-06-01", "2026-06-10")
@@ -58,3 +57,18 @@ def test_generated_sales_are_deterministic_and_consistent(spark):
         assert Decimal(r.receita_brl) == Decimal(r.unidades_vendidas) * Decimal(r.preco_unitario)
         low, high = (10, 20) if r.produto == "Pote" else (4.5, 6.5)
         assert low <= float(r.preco_unitario) <= high
+
+
+def test_generated_customers_are_seeded_and_spread(spark):
+    from frostmart.operators.generators import generate_customers
+
+    n = 4000
+    rows = generate_customers(spark, n, 42).collect()
+    assert sorted(rows) == sorted(generate_customers(spark, n, 42).repartition(3).collect())
+    assert sorted(rows) != sorted(generate_customers(spark, n, 43).collect())
+    assert {r.cliente_id for r in rows} == {f"CLI{i:05d}" for i in range(1, n + 1)}
+    assert all(len(r.nome_cliente.split(" ")) == 2 for r in rows)
+    assert {r.idade_cliente for r in rows} == set(range(16, 73))
+    assert abs(sum(r.idade_cliente for r in rows) / n - 44) < 83 / n**0.5
+    shares = Counter(r.genero_cliente for r in rows)
+    assert all(abs(shares[g] / n - p) < 2.5 / n**0.5 for g, p in (("F", 0.48), ("M", 0.48), ("Outro", 0.04)))
