@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from frostmart.llm.words import Words, bounded_slices, find_words, ranges, text_bytes
 
 #: Distinct words in a task's table at most; beyond it, the table starts anew.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
 #: Bytes of text encoded at a time, and words in one call of the tokenizer, whose results
 #: take a hundred times the room of their ids.
 SLICE_BYTES = 500_000

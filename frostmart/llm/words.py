@@ -44,7 +44,7 @@ SPACED = byte_kinds(separator=WHITE_SPACE)
 def _power_table(base: np.uint64, n: int) -> np.ndarray:
     """Powers 0 to n-1 of `base` modulo 2**64."""
     if len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 21), base, np.uint64)
+        steps = np.full(max(n, 1 << 19), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
     return _powers[base][:n]
