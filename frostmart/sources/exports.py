@@ -25,7 +25,7 @@ CSV_READ_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "false",
+    "multiLine": "true",
 }
 
 
@@ -47,7 +47,9 @@ def read_export(
     CSV rows with too few fields are padded with NULL; `mode` is passed to
     the CSV reader ('FAILFAST' rejects malformed rows). An empty CSV field
     is NULL; with `keep_empty` a quoted empty field (`""`) stays an empty
-    string, as `csv_write` writes it.
+    string, as `csv_write` writes it. A quoted field may hold line breaks;
+    each CSV file is therefore read by one task, so an export should come as
+    many files of moderate size.
     """
     paths = [path] if isinstance(path, str) else list(path)
     if fmt is None:

@@ -38,6 +38,14 @@ def test_csv_write_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == sorted((z, x, y) for x, y, z in rows)
 
 
+def test_line_breaks_in_text_stay_in_one_row(spark, scratch):
+    # Names made up for the test.
+    rows = [("Ana\nLima", "1"), ("Rui\r\nSá", "2"), ("\n", None), ('"x"\n,y', ""), ("plain", "3")]
+    csv_write(spark.createDataFrame(rows, "name string, n string").repartition(2), f"{scratch}/breaks")
+    back = read_export(spark, f"{scratch}/breaks", "csv", keep_empty=True)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
 def test_mapped_versus_positional_read(spark, scratch):
     header = ",".join(RECENT_COLUMNS)
     values = ",".join(f"v_{c}" for c in RECENT_COLUMNS)
