@@ -1,4 +1,8 @@
-"""Shared building blocks of the jobs: staged tables and marts from an input folder."""
+"""Shared building blocks of the jobs: staged tables and marts.
+
+They come either from a folder of exports, which is staged anew, or from a
+`Warehouse` that a refresh has filled, whose tables are read as they are.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostmart.plans.marts import mart_customers, mart_daily_store_weather, mart_flavor_temperature
 from frostmart.plans.staging import stage_sales, stage_weather
+from frostmart.plans.warehouse import MART_CUSTOMERS, MART_DAILY, MART_FLAVOR, STG_SALES, STG_WEATHER
 from frostmart.session import shared_folder
 from frostmart.sources.catalog import Warehouse
 from frostmart.sources.inputs import InputFolder
@@ -27,22 +32,32 @@ def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return wh.table(wh.overwrite(df, name))
 
 
-def staged_sales(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = InputFolder(spark, folder)
+def staged_sales(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    if isinstance(source, Warehouse):
+        return source.table(STG_SALES)
+    inputs = InputFolder(spark, source)
     return stage_sales(inputs.vendas_historico(), inputs.vendas_recentes())
 
 
-def staged_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_weather(InputFolder(spark, folder).clima_bruto())
+def staged_weather(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    if isinstance(source, Warehouse):
+        return source.table(STG_WEATHER)
+    return stage_weather(InputFolder(spark, source).clima_bruto())
 
 
-def daily_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return mart_daily_store_weather(staged_sales(spark, folder), staged_weather(spark, folder))
+def daily_mart(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    if isinstance(source, Warehouse):
+        return source.table(MART_DAILY)
+    return mart_daily_store_weather(staged_sales(spark, source), staged_weather(spark, source))
 
 
-def flavor_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return mart_flavor_temperature(staged_sales(spark, folder), staged_weather(spark, folder))
+def flavor_mart(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    if isinstance(source, Warehouse):
+        return source.table(MART_FLAVOR)
+    return mart_flavor_temperature(staged_sales(spark, source), staged_weather(spark, source))
 
 
-def customer_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return mart_customers(staged_sales(spark, folder))
+def customer_mart(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    if isinstance(source, Warehouse):
+        return source.table(MART_CUSTOMERS)
+    return mart_customers(staged_sales(spark, source))

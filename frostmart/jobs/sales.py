@@ -1,7 +1,9 @@
 """Jobs over the sales exports: staging, marts and analyses.
 
 Every job takes a Spark session and the folder holding the input tables and
-returns a DataFrame; nothing is collected.
+returns a DataFrame; nothing is collected. The analyses also take a refreshed
+`Warehouse` in place of the folder and then read its tables, without staging
+the exports again. `late_arriving_sales` needs the exports themselves.
 """
 
 from __future__ import annotations

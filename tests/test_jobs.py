@@ -148,3 +148,20 @@ def test_refresh_job_reads_csv_and_keeps_the_last_weather(spark, small, scratch)
     # A request of run 2 failed: the weather of run 1 is served again.
     after = dict(rows(refresh_warehouse_job(spark, f"{scratch}/in", f"{scratch}/wh", "csv", run=2)))
     assert after == live and live["raw.clima"] != inputs.clima_bruto().count()
+
+
+def test_analyses_of_a_warehouse_read_its_tables(spark, small, scratch):
+    from frostmart.jobs import sales
+    from frostmart.jobs.refresh import refresh_warehouse_job
+
+    # A failed weather fetch loads `clima_bruto`, the weather that jobs over the folder use.
+    refresh_warehouse_job(spark, small, f"{scratch}/wh", run=2)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    for analysis in (
+        sales.revenue_by_city, sales.product_mix_by_band, sales.top_customers, sales.store_loyalty,
+        sales.sales_with_weather,
+    ):
+        written = analysis(spark, wh)
+        assert same(written, analysis(spark, small)), analysis.__name__
+        files = " ".join(written.inputFiles())
+        assert f"{scratch}/wh" in files and small not in files
