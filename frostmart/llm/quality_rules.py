@@ -1,7 +1,7 @@
 """Keep documents that read like trusted text and pass simple counts.
 
 Two multinomials over hashed n-grams are counted: one over trusted documents,
-one over the whole corpus. A document's score is the mean log ratio of its
+one over the whole corpus, each distinct text once. A document's score is the mean log ratio of its
 n-grams under the two; text unlike the trusted documents scores low. Every
 document is held against one threshold, without chance.
 """
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from frostmart.llm.shared import sized, written
 from frostmart.llm.words import (
     CODE_BITS, SPACED, WHITE_SPACE, Words, bounded_slices, byte_kinds, find_words, keyed, lower_ascii, mix, per_text, text_bytes, windows,
 )
@@ -49,26 +50,30 @@ def _ngram_buckets(data: np.ndarray, text_start: np.ndarray) -> tuple[np.ndarray
 def fit_log_ratio(docs: DataFrame) -> np.ndarray:
     """Log ratio of every bucket under trusted documents and under all.
 
-    `docs` has a text and a boolean `trusted`. All texts are counted; what comes
+    `docs` has a text and a boolean `trusted`. Every distinct text counts once,
+    however many copies it has, and is trusted if one of them is: else the words
+    of a text with many copies would look untypical of trusted documents. What comes
     back is one row per bucket. Every bucket has one n-gram more than counted.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS + 1), np.int64)
+        total = np.zeros((2, BUCKETS + 1))
         for batch in bounded_slices(batches):
             bucket, first = _ngram_buckets(*text_bytes(batch.column("text")))
-            trusted = np.repeat(batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
-            total[0] += np.bincount(bucket, minlength=BUCKETS + 1)
-            total[1] += np.bincount(bucket[trusted], minlength=BUCKETS + 1)
+            for counted, share in zip(total, ("everywhere", "trusted")):
+                weight = np.repeat(batch.column(share).to_numpy(), np.diff(first))
+                counted += np.bincount(bucket, weight, minlength=BUCKETS + 1)
         used = np.flatnonzero(total[0, :BUCKETS])
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), pa.array(total[0, used]), pa.array(total[1, used])], names=["bucket", "everywhere", "trusted"]
         )
 
+    # The shares of a text's copies add up to one text, so rounded sums are exact counts.
+    whole = lambda name: F.round(F.sum(name)).alias(name)
     counts = (
-        docs.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-        .mapInArrow(count, "bucket long, everywhere long, trusted long")
-        .groupBy("bucket").agg(F.sum("everywhere"), F.sum("trusted"))
+        _shares_of_copies(docs)
+        .mapInArrow(count, "bucket long, everywhere double, trusted double")
+        .groupBy("bucket").agg(whole("everywhere"), whole("trusted"))
         .collect()
     )
     table = np.ones((2, BUCKETS))
@@ -78,6 +83,22 @@ def fit_log_ratio(docs: DataFrame) -> np.ndarray:
     return np.log(share[1] / share[0])
 
 
+def _shares_of_copies(docs: DataFrame) -> DataFrame:
+    """(text, everywhere, trusted): the part that each row has in its text's copies, and in the trusted ones.
+
+    Only hashes are grouped; the texts stay where they are unless very many have copies.
+    """
+    rows = docs.select("text", F.coalesce("trusted", F.lit(False)).alias("good"), F.xxhash64("text").alias("code"))
+    copies = rows.groupBy("code").agg(F.count("*").alias("copies"), F.count_if("good").alias("good_copies"))
+    repeated = written(copies.where("copies > 1"), "repeated-texts")
+    part = lambda copies: 1 / F.coalesce(copies, F.lit(1))
+    return rows.join(sized(repeated), "code", "left").select(
+        "text",
+        part("copies").alias("everywhere"),
+        F.when(F.col("good"), part("good_copies")).otherwise(0.0).alias("trusted"),
+    )
+
+
 def _repeated(code: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Which of the hashes occur twice or more in their text."""
     key = keyed(code, owner)

@@ -171,6 +171,19 @@ def test_quality_counts_and_verdicts(spark):
     assert quality_rules.keep_quality(docs, ratio).count() == 40
 
 
+def test_quality_keeps_a_clean_text_with_many_copies(spark):
+    rng = Random(4)
+    write = lambda: " ".join(f"w{rng.randrange(100)}" for _ in range(800))
+    texts = [write() for _ in range(200)]
+    copied = write()
+    rows = [(i, t, i % 2 == 0) for i, t in enumerate(texts)] + [(200 + i, copied, None) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, trusted boolean").repartition(3)
+    ratio = quality_rules.fit_log_ratio(docs)
+    assert quality_rules.keep_quality(docs, ratio).where("doc_id >= 200").count() == 100
+    once = quality_rules.fit_log_ratio(docs.where("doc_id <= 200"))
+    assert np.array_equal(ratio, once)
+
+
 def test_models_on_held_out_texts(spark):
     rng = Random(2)
     parts = {"aa": ["the", "ing", "wh", "ou"], "bb": ["ung", "sch", "ein", "ö"]}
