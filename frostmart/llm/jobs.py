@@ -76,9 +76,12 @@ def quality_rules_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trusted_log_ratio(docs: DataFrame, labels: DataFrame):
-    """N-gram ratios with the documents of `labels` that have quality 1 as the trusted ones."""
+    """N-gram ratios with the documents of `labels` that have quality 1 as the trusted ones.
+
+    Without any, all ratios are 0, and only the simple counts reject documents.
+    """
     trusted = labels.where("quality = 1").select("doc_id", F.lit(True).alias("trusted")).distinct()
-    return quality_rules.fit_log_ratio(docs.select("doc_id", "text").join(sized(trusted), "doc_id", "left"))
+    return quality_rules.fit_log_ratio(docs.select("doc_id", "text", "lang").join(sized(trusted), "doc_id", "left"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,50 +50,65 @@ def _ngram_buckets(data: np.ndarray, text_start: np.ndarray) -> tuple[np.ndarray
 def fit_log_ratio(docs: DataFrame) -> np.ndarray:
     """Log ratio of every bucket under trusted documents and under all.
 
-    `docs` has a text and a boolean `trusted`. Every distinct text counts once,
-    however many copies it has, and is trusted if one of them is: else the words
-    of a text with many copies would look untypical of trusted documents. What comes
-    back is one row per bucket. Every bucket has one n-gram more than counted.
+    `docs` has a text, a boolean `trusted` and, if known, a `lang`. A bucket's
+    n-grams in trusted documents are compared with those expected if trusted
+    documents were like all others of their languages, both with one more than
+    counted. Where there is no evidence the ratio is thus 0: for every bucket without trusted
+    documents, and for the words of a language that has none.
+
+    Every distinct text of a language counts once, however many copies it has, and is trusted if
+    one of them is: else the words of a text with many copies would look
+    untypical of trusted documents. What comes back is one row per language and bucket.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS + 1))
+        totals: dict[str, np.ndarray] = {}
         for batch in bounded_slices(batches):
             bucket, first = _ngram_buckets(*text_bytes(batch.column("text")))
-            for counted, share in zip(total, ("everywhere", "trusted")):
-                weight = np.repeat(batch.column(share).to_numpy(), np.diff(first))
-                counted += np.bincount(bucket, weight, minlength=BUCKETS + 1)
-        used = np.flatnonzero(total[0, :BUCKETS])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), pa.array(total[0, used]), pa.array(total[1, used])], names=["bucket", "everywhere", "trusted"]
-        )
+            langs = batch.column("lang").dictionary_encode()
+            lang = np.repeat(langs.indices.to_numpy(), np.diff(first))
+            weights = [np.repeat(batch.column(share).to_numpy(), np.diff(first)) for share in ("everywhere", "trusted")]
+            for number, name in enumerate(langs.dictionary.to_pylist()):
+                own = lang == number
+                total = totals.setdefault(name, np.zeros((2, BUCKETS + 1)))
+                for counted, weight in zip(total, weights):
+                    counted += np.bincount(bucket[own], weight[own], minlength=BUCKETS + 1)
+        for name, total in totals.items():
+            used = np.flatnonzero(total[0, :BUCKETS])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(used), pa.string()), *map(pa.array, (used, *total[:, used]))],
+                names=["lang", "bucket", "everywhere", "trusted"],
+            )
 
     # The shares of a text's copies add up to one text, so rounded sums are exact counts.
     whole = lambda name: F.round(F.sum(name)).alias(name)
     counts = (
         _shares_of_copies(docs)
-        .mapInArrow(count, "bucket long, everywhere double, trusted double")
-        .groupBy("bucket").agg(whole("everywhere"), whole("trusted"))
-        .collect()
+        .mapInArrow(count, "lang string, bucket long, everywhere double, trusted double")
+        .groupBy("lang", "bucket").agg(whole("everywhere"), whole("trusted"))
+        .toArrow().to_pandas()
     )
-    table = np.ones((2, BUCKETS))
-    for bucket, everywhere, trusted in counts:
-        table[:, bucket] += everywhere, trusted
-    share = table / table.sum(axis=1, keepdims=True)
-    return np.log(share[1] / share[0])
+    expected, trusted = np.ones((2, BUCKETS))
+    for _, found in counts.groupby("lang"):
+        expected[found["bucket"]] += found["everywhere"] * (found["trusted"].sum() / found["everywhere"].sum())
+        trusted[found["bucket"]] += found["trusted"]
+    return np.log(trusted / expected)
 
 
 def _shares_of_copies(docs: DataFrame) -> DataFrame:
-    """(text, everywhere, trusted): the part that each row has in its text's copies, and in the trusted ones.
+    """(text, lang, everywhere, trusted): the part that each row has in its text's copies, and in the trusted ones.
 
     Only hashes are grouped; the texts stay where they are unless very many have copies.
     """
-    rows = docs.select("text", F.coalesce("trusted", F.lit(False)).alias("good"), F.xxhash64("text").alias("code"))
+    lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
+    rows = docs.select("text", lang.alias("lang"), F.coalesce("trusted", F.lit(False)).alias("good"))
+    rows = rows.withColumn("code", F.xxhash64("text", "lang"))
     copies = rows.groupBy("code").agg(F.count("*").alias("copies"), F.count_if("good").alias("good_copies"))
     repeated = written(copies.where("copies > 1"), "repeated-texts")
     part = lambda copies: 1 / F.coalesce(copies, F.lit(1))
     return rows.join(sized(repeated), "code", "left").select(
         "text",
+        "lang",
         part("copies").alias("everywhere"),
         F.when(F.col("good"), part("good_copies")).otherwise(0.0).alias("trusted"),
     )

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from frostmart.llm import (
-    bpe_encoding, fingerprints, jaccard_join, language_crf, licence_scan, line_dedup, quality_classifier,
+    bpe_encoding, fingerprints, jaccard_join, jobs, language_crf, licence_scan, line_dedup, quality_classifier,
     quality_rules, source_mixing, warc_archive,
 )
 
@@ -184,6 +184,18 @@ def test_quality_keeps_a_clean_text_with_many_copies(spark):
     assert np.array_equal(ratio, once)
 
 
+def test_quality_without_trusted_texts(spark):
+    rng = Random(6)
+    write = lambda lang: " ".join(f"{lang}{rng.randrange(100)}" for _ in range(200))
+    rows = [(i, write(lang), lang) for i, lang in enumerate(["aa", "bb", None] * 40)]
+    docs = spark.createDataFrame([*rows, (120, "too short", "aa")], "doc_id long, text string, lang string")
+    for good in ([], [i for i, _, lang in rows if lang == "aa"][:20]):
+        labels = spark.createDataFrame([(i, 1) for i in good], "doc_id long, quality int")
+        ratio = jobs.trusted_log_ratio(docs, labels)
+        assert np.any(ratio) == bool(good)
+        assert {r.doc_id for r in quality_rules.keep_quality(docs, ratio).collect()} == set(range(120))
+
+
 def test_models_on_held_out_texts(spark):
     rng = Random(2)
     parts = {"aa": ["the", "ing", "wh", "ou"], "bb": ["ung", "sch", "ein", "ö"]}
