@@ -49,6 +49,9 @@ def labelled_sample(labelled: DataFrame, max_rows: int, max_chars: int) -> pa.Ta
     rows = labelled.select("text", "label").dropna()
     count, chars = rows.agg(F.count("*"), F.sum(F.char_length("text"))).first()
     share = min(1.0, max_rows / max(count, 1), max_chars / max(chars or 0, 1))
-    draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
-    sample = rows.withColumn("draw", draw).where(F.col("draw") < int(share * 1_000_000)).toArrow()
+    # The whole range of the hash, so that a tiny share of a very large table still draws rows.
+    bound = int(share * 2**64) - 2**63 - 1
+    sample = rows.withColumn("draw", F.xxhash64("text", F.lit("sample"))).where(F.col("draw") <= bound).toArrow()
+    if count and not sample.num_rows:
+        raise ValueError(f"no row drawn from {count} labelled ones; allow more rows or characters")
     return sample.sort_by([("draw", "ascending"), ("label", "ascending"), ("text", "ascending")]).combine_chunks()

@@ -13,7 +13,7 @@ import pytest
 
 from frostmart.llm import (
     bpe_encoding, fingerprints, jaccard_join, jobs, language_crf, licence_scan, line_dedup, quality_classifier,
-    quality_rules, source_mixing, warc_archive,
+    quality_rules, source_mixing, subwords, warc_archive,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, size string"
@@ -211,6 +211,11 @@ def test_models_on_held_out_texts(spark):
     assert np.mean([(scores[i] > 0.5) == (lang == "aa") for i, (_, lang) in enumerate(texts[80:])]) > 0.95
 
 
+def test_sample_of_a_tiny_share(spark):
+    labelled = spark.range(9_000_000).selectExpr("string(id) text", "'a' label")
+    assert 1 <= subwords.labelled_sample(labelled, 8, 10**9).num_rows <= 20
+
+
 def test_empty_tables(spark, scratch):
     docs = spark.createDataFrame([], SCHEMA)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
