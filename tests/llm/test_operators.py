@@ -216,6 +216,15 @@ def test_sample_of_a_tiny_share(spark):
     assert 1 <= subwords.labelled_sample(labelled, 8, 10**9).num_rows <= 20
 
 
+def test_sample_has_rare_labels_and_no_copies(spark):
+    texts = spark.range(100_000).selectExpr("string(id) text", "if(id < 20, 'rare', 'common') label")
+    once = subwords.labelled_sample(texts, 200, 10**9)
+    assert once["label"].to_pylist().count("rare") == 20 and 120 <= once.num_rows <= 280
+    drawn = next(t for t, label in zip(once["text"].to_pylist(), once["label"].to_pylist()) if label == "common")
+    copies = spark.range(50_000).selectExpr(f"'{drawn}' text", "'common' label")
+    assert subwords.labelled_sample(texts.union(copies), 200, 10**9).equals(once)
+
+
 def test_empty_tables(spark, scratch):
     docs = spark.createDataFrame([], SCHEMA)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
