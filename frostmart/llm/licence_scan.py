@@ -73,6 +73,10 @@ class LicenceAutomaton:
                 if self.longest[up] < self.lengths[number] <= self.longest[state]
             }
             self.phrases[state] = sorted(own) + self.phrases[up]
+        #: Which words of the vocabulary are phrases by themselves.
+        self.alone = np.zeros(len(self.vocabulary), bool)
+        for word, state in self.follow[0].items():
+            self.alone[word] = any(size == 1 for size, _ in self.phrases[state])
 
     def _extend(self, last: int, word: int, ends: list[set]) -> int:
         """The state of the run of `last` with one more word."""
@@ -200,14 +204,17 @@ def scan_licences(
 
 def _read_texts(automaton: LicenceAutomaton, words) -> tuple[dict, dict]:
     """Phrases and runs by text. Only stretches of two or more words that templates use are
-    read: any other word ends every match."""
+    read, and single words that are phrases: any other word ends every match."""
     number = np.minimum(np.searchsorted(automaton.vocabulary, words.code), len(automaton.vocabulary) - 1)
     used = automaton.vocabulary[number] == words.code
     owner = words.text_of_word()
     joined = used[1:] & used[:-1] & (owner[1:] == owner[:-1])
-    edge = np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8))
+    joined = np.concatenate([[False], joined, [False]])
+    edge = np.diff(joined.astype(np.int8))
+    single = np.flatnonzero(used & automaton.alone[number] & ~joined[:-1] & ~joined[1:])
     named, runs = {}, {}
-    starts, stops = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) + 1
+    starts = np.sort(np.concatenate([np.flatnonzero(edge == 1), single]))
+    stops = np.sort(np.concatenate([np.flatnonzero(edge == -1), single])) + 1
     texts = owner[starts] if len(starts) else starts
     for start, stop, text, at in zip(
         starts.tolist(), stops.tolist(), texts.tolist(), (starts - words.first[texts]).tolist()

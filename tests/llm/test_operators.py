@@ -136,6 +136,12 @@ def test_licence_phrases_and_changed_wording(spark):
     assert [(p.first_word, p.last_word) for p in found[2].phrases] == [(1, 2), (4, 5)]
 
 
+def test_licence_phrases_of_one_word(spark):
+    docs = spark.createDataFrame([(0, "Zlib at first, then zlib"), (1, "zlib"), (2, "none"), (3, "")], "doc_id long, text string")
+    found = licence_scan.scan_licences(docs, phrases={"zlib": "zlib", "MIT license": "mit"}).collect()
+    assert {r.doc_id: [p.first_word for p in r.phrases] for r in found} == {0: [0, 4], 1: [0], 2: [], 3: []}
+
+
 def test_token_ids_equal_the_library(docs, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = bpe_encoding.Tokenizer.from_file(file)
