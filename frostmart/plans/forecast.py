@@ -86,11 +86,13 @@ def _mae(pred: DataFrame) -> float:
 def revenue_forecast(
     sales: DataFrame, weather: DataFrame, cutoff: str = "2026-08-01", validation_days: int = 14
 ) -> DataFrame:
-    """Forecast revenue of every store-day from `cutoff` on whose store has training days."""
-    feats = store_day_features(sales, weather).where(F.col("receita_total_brl").isNotNull())
-    feats = checkpointed(feats)
+    """Forecast revenue of every store-day from `cutoff` on whose store has training days.
+
+    Days without a known revenue are forecast too, but not learned from.
+    """
+    feats = checkpointed(store_day_features(sales, weather))
     cut = F.to_date(F.lit(cutoff))
-    train = feats.where(F.col("data_venda") < cut)
+    train = feats.where((F.col("data_venda") < cut) & F.col("receita_total_brl").isNotNull())
     test = feats.where(F.col("data_venda") >= cut)
     test = test.join(train.select("loja_id").distinct(), "loja_id", "left_semi")
 

@@ -98,6 +98,16 @@ def test_forecast_beats_store_mean(spark, small):
     assert model <= store_mean_error + 1e-9
 
 
+def test_forecast_of_days_without_revenue(spark):
+    rows = [("LJ1", f"2026-07-{day:02}", "10.00") for day in range(1, 31)] + [("LJ1", "2026-07-31", None), ("LJ1", "2026-08-01", None)]
+    sales = spark.createDataFrame(rows, "loja_id string, dia string, receita string").selectExpr(
+        "loja_id", "'Recife' cidade", "date(dia) data_venda", "cast(receita as decimal(12,2)) receita_brl"
+    )
+    weather = spark.createDataFrame([], "cidade string, data date, temp_max_c double, temp_min_c double, precipitacao_mm double")
+    found = revenue_forecast(sales, weather).collect()
+    assert [(str(r.data_venda), round(r.receita_prevista_brl, 2)) for r in found] == [("2026-08-01", 10.0)]
+
+
 def test_segments_cover_identified_customers(spark, small):
     sales = staged_sales(spark, small)
     seg = estimates.customer_segments(sales)
