@@ -20,13 +20,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from frostmart.llm.words import Words, bounded_slices, find_words, ranges, text_bytes
+from frostmart.llm.words import Words, bounded_slices, find_words, ranges, release_memory, text_bytes
 
 #: Distinct words in a task's table at most; beyond it, the table starts anew.
 TABLE_WORDS = 200_000
-#: Bytes of text encoded at a time, and words in one call of the tokenizer, whose results
-#: take a hundred times the room of their ids.
-SLICE_BYTES = 500_000
+#: Words in one call of the tokenizer, whose results take a hundred times the room of their ids.
 CALL_WORDS = 4096
 #: Texts decoded at a time.
 DECODED_ROWS = 64
@@ -88,9 +86,10 @@ def _load(name: str) -> Tokenizer:
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
     table = WordTable(tokenizer)
-    for batch in bounded_slices(batches, max_bytes=SLICE_BYTES):
+    for batch in bounded_slices(batches):
         words = find_words(*text_bytes(batch.column("text")))
         ids, length = table.encode(words)
+        release_memory()  # what the tokenizer's results took
         total = np.concatenate([[0], np.cumsum(length)])
         lists = pa.ListArray.from_arrays(pa.array(total[words.first].astype(np.int32)), pa.array(ids))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
@@ -134,6 +133,9 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _load(name)
-        return _decode(_encode(batches, tokenizer), tokenizer)
+        yield from _decode(_encode(batches, tokenizer), tokenizer)
+        # The process lives on, and the tokenizer takes more room than the texts.
+        del tokenizer
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(both, f"doc_id {_id_type(docs)}, ids array<int>, text string")

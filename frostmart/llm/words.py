@@ -9,6 +9,7 @@ separators can be looked up byte by byte.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,8 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Texts in one slice at most, so that a text's number fits the bits above its hashes.
-SLICE_ROWS = 4096
+#: Texts in one slice at most, so that a text's number, and the number after the last, fit the
+#: bits above its hashes.
+SLICE_ROWS = 4095
+#: Bytes of text in one slice, unless a single text is longer. The arrays of a slice take about 40 times as much.
+SLICE_BYTES = 500_000
 #: Bits of a shingle or window hash.
 CODE_BITS = 52
 
@@ -42,12 +46,15 @@ SPACED = byte_kinds(separator=WHITE_SPACE)
 
 
 def _power_table(base: np.uint64, n: int) -> np.ndarray:
-    """Powers 0 to n-1 of `base` modulo 2**64."""
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 19), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
+    """Powers 0 to n-1 of `base` modulo 2**64. Those that most slices need are kept."""
+    if n <= len(_powers[base]):
+        return _powers[base][:n]
+    steps = np.full(max(n, SLICE_BYTES + 2), base, np.uint64)
+    steps[0] = 1
+    powers = np.multiply.accumulate(steps)
+    if n <= SLICE_BYTES + 2:
+        _powers[base] = powers
+    return powers[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -162,8 +169,20 @@ def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(int(length.sum())) + np.repeat(start - before, length)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps a Python process for later tasks, which would otherwise hold the most that any task
+    before needed. The C library of other systems than Linux has no call for it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def bounded_slices(
-    batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 2_000_000
+    batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches of at most `max_bytes` of `column`, or one row.
 
@@ -180,5 +199,4 @@ def bounded_slices(
             upto = min(max(at + 1, int(np.searchsorted(total, room, "right"))), at + SLICE_ROWS)
             yield batch.slice(at, upto - at)
             at = upto
-    # Spark keeps the Python process for later tasks; Arrow would keep this one's memory with it.
-    pa.default_memory_pool().release_unused()
+    release_memory()

@@ -86,6 +86,15 @@ def test_linked_sets_of_one_large_group():
     assert all((label[a] == label[b]) == (group[a] == group[b]) for a, b in combinations(range(len(sets)), 2))
 
 
+@pytest.mark.parametrize("rows", [4095, 4096, 5000])
+def test_many_short_texts_in_one_partition(spark, rows):
+    docs = spark.range(0, rows, 1, 1).selectExpr("id doc_id", "concat('one two three four five six ', id div 2) text")
+    found = jaccard_join.near_duplicate_classes(docs)
+    # Three shingles each; texts that differ share two of four.
+    assert found.where("n_shingles <> 3 or component_id <> doc_id div 2 * 2").count() == 0
+    assert found.count() == rows
+
+
 def test_repeated_lines(docs, rows):
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))
     order = lambda i: float("inf") if i is None else i
