@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from frostmart.llm import (
-    bpe_encoding, fingerprints, jaccard_join, language_crf, licence_scan, line_dedup, quality_classifier,
-    quality_rules, source_mixing, warc_archive,
+    bpe_encoding, decontamination, fill_in_middle, fingerprints, jaccard_join, language_crf, licence_scan, line_dedup,
+    quality_classifier, quality_rules, source_mixing, warc_archive,
 )
 from frostmart.llm.shared import sized
 from frostmart.session import new_run_folder
@@ -168,3 +168,30 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         page(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and the items they come from."""
+    found = decontamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        _text_sha256(F.array_join("items", ",")).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "passages",
+    )
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, as digests of the new text and of the old one rebuilt from it."""
+    return fill_in_middle.fill_in_middle(_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _text_sha256(F.col("text")).alias("output_sha256"),
+        _text_sha256(fill_in_middle.restored_text(F.col("text"), F.col("form"))).alias("restored_sha256"),
+    )
