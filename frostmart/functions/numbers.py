@@ -83,11 +83,16 @@ def round_half_away(c: Column, scale: int = 2) -> Column:
 
 
 def exact_mean(total: Column, count: Column, scale: int = 2) -> Column:
-    """Decimal total over a count, rounded half away from zero, as double.
+    """Decimal total over a count, rounded once, half away from zero, as double.
 
-    NULL when the count is zero.
+    Divides whole numbers, as a decimal quotient would already be rounded. The
+    total may have four decimals, and `scale` is at most four. NULL when the count is zero.
     """
-    return round_half_away(F.try_divide(total, count.cast("decimal(20,0)")), scale).cast("double")
+    places = 10 ** (MONEY.scale - scale)
+    whole = (F.abs(total) * F.lit(2 * 10**MONEY.scale)).cast("decimal(38,0)")
+    divisor = F.nullif(count.cast("decimal(18,0)"), F.lit(0).cast("decimal(18,0)")) * F.lit(places)
+    units = F.call_function("div", whole + divisor, divisor * F.lit(2))
+    return F.when(total < 0, -units).otherwise(units) / F.lit(float(10**scale))
 
 
 def money_mean(c: Column, scale: int = 2) -> Column:

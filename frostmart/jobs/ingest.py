@@ -14,6 +14,7 @@ from frostmart.config import (
 )
 from frostmart.jobs.common import job_output, job_warehouse, staged_sales, staged_weather, write_table
 from frostmart.operators import schema as schema_ops
+from frostmart.operators.column_matching import column_mapping_candidates
 from frostmart.operators.sets import concat_by_name, dedup_exact, union_sources
 from frostmart.plans import quality
 from frostmart.plans.staging import STAGED_SALES_COLUMNS, canonical_sales, stage_sales_by_source, stage_source
@@ -201,31 +202,26 @@ def merge_recent_into_staging_job(spark: SparkSession, folder: str) -> DataFrame
     wh = job_warehouse(spark)
     table = "stg_vendas_por_fonte"
     empty_recent = recentes.limit(0)
-    wh.overwrite(stage_sales_by_source(historico, empty_recent), table, partition_by=("fonte",))
+    wh.overwrite(stage_sales_by_source(historico, empty_recent), table, parts_by="fonte")
     for _ in range(2):
-        merge_source_partition(
-            spark, wh, table, RECENT_SOURCE, stage_source(recentes, RECENT_SOURCE, RECENT_TO_CANONICAL)
-        )
+        merge_source(wh, table, RECENT_SOURCE, stage_source(recentes, RECENT_SOURCE, RECENT_TO_CANONICAL))
     return wh.table(table)
 
 
-def merge_source_partition(
-    spark: SparkSession, wh: Warehouse, table: str, source: str, staged: DataFrame
-) -> None:
-    """Replace the rows of `source` in a table partitioned by `fonte` with `staged`, which may
-    be empty, leaving other sources untouched (dynamic partition overwrite)."""
-    if staged.isEmpty():
-        spark.sql(f"ALTER TABLE {wh.qualified(table)} DROP IF EXISTS PARTITION (fonte = '{source}')")
-        return
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.select(*wh.table(table).columns).write.mode("overwrite").insertInto(wh.qualified(table))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def merge_source(wh: Warehouse, table: str, source: str, staged: DataFrame) -> None:
+    """Replace the rows of `source` in a table kept in parts by `fonte` with `staged`, which may
+    be empty. Files of other sources stay as they are."""
+    with wh.publication() as new:
+        new.write(staged, table, parts_by="fonte", replaced=[source])
 
 
 def invalid_numeric_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales rows whose units, price or revenue text would fail staging,
     with their source table and the offending columns."""
     return quality.invalid_numeric_rows(_tagged_canonical(spark, folder))
+
+
+def column_mapping_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Known columns that each column of the recent export may hold, judged by its values."""
+    historico, recentes = _sources(spark, folder)
+    return column_mapping_candidates(csv_scan_raw(recentes), csv_scan_raw(historico))

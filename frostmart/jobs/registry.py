@@ -88,4 +88,11 @@ JOBS = {
     "generate_customers": estimates.generate_customers,
     "customer_retention_by_store": sales.customer_retention_by_store,
     "refresh_warehouse": refresh.refresh_warehouse_job,
+    "recurring_refresh": refresh.recurring_refresh_job,
+    "heat_effect_overall": sales.heat_effect_overall,
+    "customer_profiles": sales.customer_profiles,
+    "customers_by_period": sales.customers_by_period,
+    "city_spelling_repair": sales.city_spelling_repair,
+    "complete_city_weather": weather.complete_city_weather_job,
+    "column_mapping_candidates": ingest.column_mapping_candidates_job,
 }

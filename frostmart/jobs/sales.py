@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from frostmart.config import RECENT_SOURCE, RECENT_TO_CANONICAL, RECENT_WINDOW_START
 from frostmart.jobs.common import customer_mart, daily_mart, flavor_mart, staged_sales, staged_weather, write_table
-from frostmart.plans import analyses
+from frostmart.plans import analyses, city_weather, customers, heat_effect
 from frostmart.plans.marts import join_weather
 from frostmart.plans.staging import stage_source
+from frostmart.sources.catalog import Warehouse
 from frostmart.sources.inputs import InputFolder
 
 
@@ -264,3 +265,32 @@ def late_arriving_sales(spark: SparkSession, folder: str, window_start: str = RE
 def approx_distinct_customers_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct identified customers per store (HyperLogLog)."""
     return analyses.approx_distinct_customers_by_store(staged_sales(spark, folder))
+
+
+def heat_effect_overall(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    """Whether heat sells more in the whole chain, with stores, weekdays and rain taken out."""
+    return heat_effect.heat_effect_overall(daily_mart(spark, source))
+
+
+def customer_profiles(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    """One settled name, age and gender per customer, and the empty cells these can fill."""
+    return customers.customer_profiles(staged_sales(spark, source))
+
+
+def city_spelling_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical name of every city text in the sales, and the sales without weather that regain it."""
+    canonical = InputFolder(spark, folder).coordenadas_cidades()
+    return city_weather.city_spelling_repair(staged_sales(spark, folder), staged_weather(spark, folder), canonical)
+
+
+CUSTOMER_SUMMARIES = "resumo_clientes_dia"
+
+
+def customers_by_period(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    """Distinct customers per week and month, from one stored summary per store and day.
+
+    Writes the summaries to table `resumo_clientes_dia`. `plans.customers.distinct_customers`
+    answers for any other days and stores from this table.
+    """
+    summaries = customers.daily_customer_summaries(staged_sales(spark, source))
+    return customers.customers_by_period(write_table(spark, summaries, CUSTOMER_SUMMARIES))

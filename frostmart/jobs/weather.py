@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from frostmart.jobs.common import job_output, job_warehouse, write_table
+from frostmart.plans import city_weather
+from frostmart.plans.staging import stage_weather
 from frostmart.plans.warehouse import load_raw_weather
 from frostmart.sources.inputs import InputFolder
 from frostmart.session import new_run_folder
@@ -70,3 +72,11 @@ def weather_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     from frostmart.sources.weather_api import weather_quarantine
 
     return weather_quarantine(InputFolder(spark, folder).respostas_clima())
+
+
+def complete_city_weather_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather of every city on every day of the sales window, from live responses and the loaded weather."""
+    inputs = InputFolder(spark, folder)
+    return city_weather.complete_city_weather(
+        inputs.coordenadas_cidades(), inputs.respostas_clima(), stage_weather(inputs.clima_bruto())
+    )

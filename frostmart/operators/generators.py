@@ -20,15 +20,8 @@ from frostmart.operators.synthetic import keyed_draw
 # Payment methods with their weights (out of 10).
 PAYMENT_WEIGHTS: tuple[tuple[str, int], ...] = (("pix", 5), ("cartao", 4), ("dinheiro", 1))
 
-# Common Brazilian first names and surnames for invented customers.
-FIRST_NAMES = (
-    "Aline", "Beatriz", "Bruno", "Camila", "Daniel", "Eduarda", "Felipe", "Gabriela", "Heitor", "Isabela", "Joana",
-    "Lucas", "Mariana", "Nicolas", "Olivia", "Paulo", "Renata", "Sofia", "Tiago", "Vitor",
-)
-SURNAMES = (
-    "Almeida", "Barbosa", "Cardoso", "Dias", "Esteves", "Ferreira", "Gomes", "Lima", "Machado", "Nogueira", "Oliveira",
-    "Pereira", "Ribeiro", "Santos", "Teixeira", "Vieira",
-)
+# Syllables that invented names are put together from.
+SYLLABLES = ("ba", "ce", "di", "fu", "go", "la", "me", "ni", "ro", "su", "ta", "ve", "xi", "zo")
 
 
 def _pick(draw: Column, size: int) -> Column:
@@ -39,18 +32,18 @@ def generate_customers(
     spark: SparkSession,
     n: int,
     seed: int,
-    first_names: Sequence[str] = FIRST_NAMES,
-    surnames: Sequence[str] = SURNAMES,
+    syllables: Sequence[str] = SYLLABLES,
 ) -> DataFrame:
-    """n customers, numbered from 1: id, first name and surname drawn from the
-    lists, age 16 to 72, gender F/M/Outro 48/48/4."""
+    """n customers, numbered from 1: id, an invented first name of two syllables and
+    surname of three, age 16 to 72, gender F/M/Outro 48/48/4."""
     number = F.col("id") + 1
     draw = lambda salt: keyed_draw(seed, salt, number.cast("string"))
-    name = lambda salt, names: F.element_at(F.array(*map(F.lit, names)), _pick(draw(salt), len(names)).cast("int"))
+    syllable = lambda salt: F.element_at(F.array(*map(F.lit, syllables)), _pick(draw(salt), len(syllables)).cast("int"))
+    name = lambda part, length: F.initcap(F.concat(*[syllable(f"{part}{i}") for i in range(length)]))
     gender = F.when(draw("gender") < 0.48, "F").when(draw("gender") < 0.96, "M").otherwise("Outro")
     return spark.range(n).select(
         F.format_string("CLI%05d", number).alias("cliente_id"),
-        F.concat_ws(" ", name("first", first_names), name("last", surnames)).alias("nome_cliente"),
+        F.concat_ws(" ", name("first", 2), name("last", 3)).alias("nome_cliente"),
         (F.lit(16) + F.floor(draw("age") * 57)).cast("int").alias("idade_cliente"),
         gender.alias("genero_cliente"),
     )

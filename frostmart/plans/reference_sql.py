@@ -1,8 +1,7 @@
 """DuckDB reference SQL for the queries whose result SQL can state.
 
 Each query's SQL lives in `sql/<name>.sql` and reads the input tables as
-views under their own names. Shared layers (canonical sources, staged
-tables, marts) are `sql/*.sql` files too and are prepended as common table
+views under their own names. Shared layers (canonical sources) are `sql/*.sql` files too and are prepended as common table
 expressions, so every statement is self-contained. These statements are an
 independent restatement used to test the Spark jobs; money is summed in
 integer cents and means are rounded half away from zero, as the jobs do.
@@ -18,15 +17,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 LAYERS: tuple[tuple[str, str], ...] = (
     ("canonical_historico", "canonical_historico"),
     ("canonical_recentes", "canonical_recentes"),
-    ("stg_clima", "stage_weather"),
-    ("stage_recent_only", "stage_recent_only"),
 )
 
-# Queries answered directly by a shared layer.
-LAYER_QUERIES = {
-    "stage_weather": "stg_clima",
-}
-
 
 def _read(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
@@ -37,8 +29,6 @@ def _read(name: str) -> str:
 def query_sql(name: str) -> str:
     """A self-contained DuckDB statement for query `name`."""
     layers = ",\n".join(f"{cte} AS (\n{_read(f)}\n)" for cte, f in LAYERS)
-    if name in LAYER_QUERIES:
-        return f"WITH {layers}\nSELECT * FROM {LAYER_QUERIES[name]}"
     body = _read(name)
     if body[:5].upper() == "WITH ":
         return f"WITH {layers},\n{body[5:]}"
@@ -47,6 +37,4 @@ def query_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
-    layer_files = {f for _, f in LAYERS} - set(LAYER_QUERIES)
-    files = {p.stem for p in SQL_DIR.glob("*.sql")} - layer_files
-    return sorted(files | set(LAYER_QUERIES))
+    return sorted({p.stem for p in SQL_DIR.glob("*.sql")} - {f for _, f in LAYERS})

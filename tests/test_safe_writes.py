@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frostmart.jobs import weather
-from frostmart.jobs.ingest import merge_source_partition
+from frostmart.jobs.ingest import merge_source
 from frostmart.sources.catalog import Warehouse, list_tables
 from frostmart.sources.snapshot import SNAPSHOT_SCHEMA, read_snapshot, write_snapshot
 
@@ -38,8 +38,8 @@ def test_failed_snapshot_keeps_the_last(spark, scratch):
 def test_merging_an_empty_source_removes_its_rows(spark, scratch):
     wh = Warehouse(spark, scratch)
     rows = spark.createDataFrame([(1, "old"), (2, "recent")], "v int, fonte string")
-    wh.overwrite(rows, "safens.merged", partition_by=("fonte",))
-    merge_source_partition(spark, wh, "safens.merged", "recent", rows.where("v > 2"))
+    wh.overwrite(rows, "safens.merged", parts_by="fonte")
+    merge_source(wh, "safens.merged", "recent", rows.where("v > 2"))
     assert [tuple(r) for r in wh.table("safens.merged").collect()] == [(1, "old")]
 
 
