@@ -11,6 +11,7 @@ written (replacing PATH). `python -m frostmart --list` lists the jobs.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -25,10 +26,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    refresh = parser.add_argument_group("refresh_warehouse, recurring_refresh")
+    refresh = parser.add_argument_group("jobs that keep a warehouse")
     refresh.add_argument("--warehouse", help="lasting folder of the warehouse")
     refresh.add_argument("--sales-format", choices=["parquet", "csv"], help="format of the sales exports")
-    refresh.add_argument("--run", type=int, help="weather fetch to load, by default the latest")
+    refresh.add_argument("--run", type=int, help="number of the weather fetch, by default the latest or a new one")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -39,8 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
     options = {k: v for k in ("warehouse", "sales_format", "run") if (v := getattr(args, k)) is not None}
-    if options and not args.job.endswith("_refresh") and args.job != "refresh_warehouse":
-        parser.error("--warehouse, --sales-format and --run belong to jobs that refresh a warehouse")
+    unknown = [k for k in options if k not in inspect.signature(JOBS[args.job]).parameters]
+    if unknown:
+        parser.error(f"{args.job} has no option {', '.join(unknown)}")
     spark = SparkSession.builder.appName(f"frostmart-{args.job}").getOrCreate()
     df = JOBS[args.job](spark, args.folder, **options)
     if args.output:

@@ -94,3 +94,7 @@ WEATHER_COLUMNS: tuple[str, ...] = (
 # namespace holds staging and marts.
 RAW_NAMESPACE = "raw"
 MAIN_NAMESPACE = "default"
+
+# Public weather service: coordinates of a city by name, and daily weather of past days.
+GEOCODE_URL = "https://geocoding-api.open-meteo.com/v1/search"
+ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"

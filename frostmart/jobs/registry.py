@@ -89,6 +89,9 @@ JOBS = {
     "customer_retention_by_store": sales.customer_retention_by_store,
     "refresh_warehouse": refresh.refresh_warehouse_job,
     "recurring_refresh": refresh.recurring_refresh_job,
+    "incremental_mart_refresh": refresh.incremental_mart_refresh_job,
+    "weather_backfill": refresh.weather_backfill_job,
+    "refresh_weather_live": refresh.refresh_weather_live_job,
     "heat_effect_overall": sales.heat_effect_overall,
     "customer_profiles": sales.customer_profiles,
     "customers_by_period": sales.customers_by_period,
