@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from frostmart.llm.components import connected_components
-from frostmart.llm.shared import sized, written
+from frostmart.llm.shared import renamed, sized, written
 from frostmart.llm.words import bounded_slices, find_words, lower_ascii, mix, ranges, shingles, text_bytes
 
 SHINGLE_WORDS = 5
@@ -85,9 +85,11 @@ def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
         .where("first").select("chosen", "again"),
         "class-representatives",
     )
-    kept = docs.join(sized(chosen), F.col("doc_id").eqNullSafe(F.col("chosen")))
-    once = kept.where(~F.col("again")).select(docs.columns)
-    return once.union(kept.where("again").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+    plain, names = renamed(docs)
+    kept = plain.join(sized(chosen), F.col(names["doc_id"]).eqNullSafe(F.col("chosen")))
+    once = kept.where(~F.col("again")).select(*names.values())
+    again = kept.where("again").select(*names.values()).dropDuplicates([names["doc_id"], names["text"]])
+    return once.union(again).toDF(*names)
 
 
 def _shingle_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -29,3 +29,12 @@ def sized(keys: DataFrame) -> DataFrame:
 def lower_ascii(text: Column) -> Column:
     """A-Z as a-z, other characters unchanged."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def renamed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """`docs` with columns named kept_0, kept_1, ..., and the new name of each old one.
+
+    An operator can then add columns of its own, whatever names the caller's have.
+    """
+    names = {name: f"kept_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names

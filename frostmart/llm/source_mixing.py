@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from frostmart.llm.shared import renamed
+
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_COPIES = 2
@@ -66,10 +68,11 @@ def mix_sources(
     A document's place in its source is its place in a part of the source plus
     the documents of earlier parts, so no source is ordered by one task.
     """
-    source = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    size = word_count(F.col("text"))
-    row = F.xxhash64(*[c for c in ("doc_id", "text") if c in docs.columns])
-    dealt = docs.withColumns({"mix_size": size, "mix_source": source, "mix_row": row}).withColumns(
+    plain, names = renamed(docs)
+    source = F.coalesce(F.concat(F.lit("="), names["source"]), F.lit(""))
+    size = word_count(F.col(names["text"]))
+    row = F.xxhash64(*[names[c] for c in ("doc_id", "text") if c in names])
+    dealt = plain.withColumns({"mix_size": size, "mix_source": source, "mix_row": row}).withColumns(
         {
             "mix_band": -F.floor(F.log2(F.col("mix_size") + 1) * 8).cast("int"),
             "mix_part": F.pmod("mix_row", F.lit(PARTS)).cast("int"),
@@ -77,12 +80,12 @@ def mix_sources(
     )
     part = ["mix_source", "mix_band", "mix_part"]
     parts = dealt.groupBy(*part).agg(
-        F.first("source").alias("source"), F.count("*").alias("documents"), F.sum("mix_size").alias("words")
+        F.first(names["source"]).alias("source"), F.count("*").alias("documents"), F.sum("mix_size").alias("words")
     )
     sources = source_targets(
         parts.groupBy("mix_source").agg(F.first("source").alias("source"), F.sum("words").alias("source_size")),
         weights, share, most,
-    ).withColumn("mix_source", source).drop("source")
+    ).withColumn("mix_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
     before = F.sum("documents").over(
         Window.partitionBy("mix_source").orderBy("mix_band", "mix_part").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -96,7 +99,7 @@ def mix_sources(
     offset = F.pmod(F.xxhash64("mix_source", F.lit(seed)), F.lit(1 << 32)) / float(1 << 32)
     crossed = F.floor(F.col("mix_place") * rate + offset) - F.floor((F.col("mix_place") - 1) * rate + offset)
     return dealt.join(placed, part).withColumn("mix_place", place).select(
-        *[F.col(f"`{c}`") for c in docs.columns],
+        *[F.col(at).alias(c) for c, at in names.items()],
         F.struct(
             F.col("mix_size").alias("size"),
             F.col("mix_source_size").alias("source_size"),

@@ -8,13 +8,16 @@ at all, on any file system that Spark writes to.
 
 from __future__ import annotations
 
+from base64 import b32encode
 from collections.abc import Iterator
+from gzip import decompress as gunzip
 from hashlib import sha1
-from base64 import b32encode
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from frostmart.llm.shared import sized, written
+
 #: Bytes of payload in one archive file, about; a task reads an archive whole.
 ARCHIVE_BYTES = 16_000_000
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -34,19 +37,28 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Among equal payloads the smallest page_id is the response; rows that
     repeat it revisit it too. A null html is an empty payload, a null url an
     empty one. The first of equal payloads is found from headers alone, map-side
-    first, so a payload that a third of all pages share is no heavier than others.
+    first, and only digests found twice or more are joined back. Payloads are
+    not shuffled unless there are very many of these.
     """
-    records = pages.select(
-        "page_id",
-        F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
-        F.coalesce("html", F.lit("")).alias("html"),
-        F.monotonically_increasing_id().alias("row"),
-    ).withColumn("digest", payload_digest(F.col("html")))
+    # Written first: the number of a row must be the same wherever it is used.
+    records = written(
+        pages.select(
+            "page_id",
+            F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
+            F.coalesce("html", F.lit("")).alias("html"),
+            F.monotonically_increasing_id().alias("row"),
+            payload_digest(F.coalesce("html", F.lit(""))).alias("digest"),
+        ),
+        "page-records",
+    )
     first = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row")
-    originals = records.groupBy("digest").agg(F.min(first).alias("first"))
-    revisits = F.col("row") != F.col("first.row")
+    originals = written(
+        records.groupBy("digest").agg(F.min(first).alias("first"), F.count("*").alias("pages")).where("pages > 1").drop("pages"),
+        "repeated-payloads",
+    )
+    revisits = F.coalesce(F.col("row") != F.col("first.row"), F.lit(False))
     size, rows = pages.agg(F.sum(F.octet_length("html")), F.count("*")).first()
-    resolved = records.join(originals, "digest").select(_record(revisits).alias("value"))
+    resolved = records.join(sized(originals), "digest", "left").select(_record(revisits).alias("value"))
     resolved.write.option("lineSep", _END).option(
         "maxRecordsPerFile", max(1, int(ARCHIVE_BYTES * rows / max(size or 0, 1)))
     ).text(path)
@@ -77,6 +89,9 @@ def _record(revisits: Column) -> Column:
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """A row per record of the archives below `path`, as its own headers and block say.
 
+    Archives may be compressed with gzip and hold records of any type. The
+    payload is the body of an HTTP message, else the whole block.
+
     Columns: record_id, record_type, url, payload_digest (of the header),
     refers_to (record id), payload (null for revisits or without `payloads`),
     payload_bytes and computed_digest (null for revisits).
@@ -102,21 +117,25 @@ _PARSED = pa.schema(
 
 
 def _parse(content: bytes, payloads: bool) -> Iterator[dict]:
+    if content.startswith(b"\x1f\x8b"):
+        content = gunzip(content)
     end, at = _END.encode(), 0
     while at < len(content):
         body = content.index(end, at) + len(end)
         lines = content[at : body - len(end)].decode().split("\r\n")[1:]
-        field = dict(line.split(": ", 1) for line in lines)
-        after = body + int(field["Content-Length"])
+        field = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+        after = body + int(field["content-length"])
         record = {
-            "record_id": field["WARC-Record-ID"],
-            "record_type": field["WARC-Type"],
-            "url": field["WARC-Target-URI"],
-            "payload_digest": field["WARC-Payload-Digest"].removeprefix("sha1:"),
-            "refers_to": field.get("WARC-Refers-To"),
+            "record_id": field["warc-record-id"],
+            "record_type": field["warc-type"],
+            "url": field.get("warc-target-uri"),
+            "payload_digest": field.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+            "refers_to": field.get("warc-refers-to"),
         }
-        if record["record_type"] == "response":
-            payload = content[content.index(end, body) + len(end) : after]
+        if record["record_type"] != "revisit":
+            is_http = field.get("content-type", "").startswith("application/http")
+            head = content.find(end, body, after) if is_http else -1
+            payload = content[head + len(end) if head >= 0 else body : after]
             record |= {"payload_bytes": len(payload), "computed_digest": b32encode(sha1(payload).digest()).decode()}
             record["payload"] = payload if payloads else None
         yield record
@@ -131,7 +150,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     splits such a join.
     """
     full = ["payload", "payload_bytes", "computed_digest"]
-    responses = records.where("record_type = 'response'")
-    originals = responses.select(F.col("record_id").alias("refers_to"), *full)
+    responses = records.where("record_type <> 'revisit'")
+    originals = responses.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), *full)
     revisits = records.where("record_type = 'revisit'").drop(*full).join(originals, "refers_to", "left")
     return responses.unionByName(revisits)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import re
 from itertools import combinations
@@ -174,6 +175,43 @@ def test_archives_round_trip(spark, scratch):
     assert all(r.payload_digest == r.computed_digest for r in read)
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_archives_of_other_writers(packed):
+    # A made-up archive as crawlers write them: a description first, records of several types, few headers.
+    def record(headers, block):
+        return f"WARC/1.0\r\n{headers}\r\ncontent-length:{len(block)}\r\n\r\n{block}\r\n\r\n".encode()
+
+    http = "HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hi</p>"
+    records = [
+        record("WARC-Type: warcinfo\r\nWARC-Record-ID: <1>\r\nContent-Type: application/warc-fields", "software: x"),
+        record("WARC-Type: response\r\nWARC-Record-ID: <2>\r\nWARC-Target-URI: http://a\r\nContent-Type: application/http; msgtype=response", http),
+        record("WARC-Type: resource\r\nWARC-Record-ID: <3>\r\nContent-Type: text/plain", "plain\r\n\r\ntext"),
+    ]
+    content = b"".join(map(gzip.compress, records) if packed else records)
+    found = list(warc_archive._parse(content, True))
+    assert [(r["record_type"], r["url"], r["payload"]) for r in found] == [
+        ("warcinfo", None, b"software: x"), ("response", "http://a", b"<p>hi</p>"), ("resource", None, b"plain\r\n\r\ntext"),
+    ]
+
+
+def test_callers_columns_may_have_any_name(spark, rows):
+    extra = ["row_text", "row_doc", "kept_0", "chosen", "again", "mix_size", "mix_source", "mix_part", "line_key"]
+    docs = spark.createDataFrame([(r[0], r[1], r[3], *extra) for r in rows], ["doc_id", "text", "source", *extra])
+    for result in (
+        line_dedup.drop_repeated_lines(docs).drop("line_counts"), source_mixing.mix_sources(docs).drop("mix"),
+        source_mixing.emit_copies(source_mixing.mix_sources(docs)), jaccard_join.keep_one_of_each_class(docs),
+    ):
+        assert result.columns == docs.columns
+        assert {tuple(r) for r in result.select(extra).distinct().collect()} == {tuple(extra)}
+
+
+def test_every_licence_is_found_by_its_wording(spark):
+    texts = [(i, f"Some words before. {wording} And some after.", label) for i, (label, wording) in enumerate(licence_scan.TEMPLATES)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, label string")
+    found = {r.doc_id: {s.label for s in r.spans} | {p.label for p in r.phrases} for r in licence_scan.scan_licences(docs).collect()}
+    assert [label for i, _, label in texts if label not in found[i]] == []
+
+
 def test_quality_counts_and_verdicts(spark):
     clean = [" ".join(f"w{(i * 7 + j) % 90}" for j in range(60)) for i in range(40)]
     junk = [text.replace(" ", "### ") for text in clean[:10]]
