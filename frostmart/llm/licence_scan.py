@@ -10,6 +10,7 @@ templates too; the automaton reports each place where one stands in full.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -130,13 +131,16 @@ class LicenceAutomaton:
         return named, runs
 
     def spans(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, int, str, float]]:
-        """Chains of runs as (first word, last word, label, covered part of the template)."""
+        """Chains of runs as (first word, last word, label, covered part of the template).
+
+        Licences quote each other's wording, so of chains that overlap the one that covers most stays.
+        """
         found, open_chains = [], {}
 
         def close(template: int) -> None:
             first, last, _, covered = open_chains.pop(template)
             if covered >= MIN_COVERED * self.lengths[template]:
-                found.append((first, last, self.labels[template], covered / self.lengths[template]))
+                found.append((-covered, -covered / self.lengths[template], first, last, self.labels[template]))
 
         for first, last, state in runs:
             size = last - first + 1
@@ -156,7 +160,12 @@ class LicenceAutomaton:
                     open_chains[template] = (first, last, ends[0], size)
         for template in list(open_chains):
             close(template)
-        return sorted(found)
+        best: list[tuple[int, int, str, float]] = []
+        for _, part, first, last, label in sorted(found):
+            at = bisect(best, (first,))
+            if (at == 0 or best[at - 1][1] < first) and (at == len(best) or best[at][0] > last):
+                best.insert(at, (first, last, label, -part))
+        return best
 
 
 def scan_licences(

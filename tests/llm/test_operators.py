@@ -209,7 +209,8 @@ def test_every_licence_is_found_by_its_wording(spark):
     texts = [(i, f"Some words before. {wording} And some after.", label) for i, (label, wording) in enumerate(licence_scan.TEMPLATES)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, label string")
     found = {r.doc_id: {s.label for s in r.spans} | {p.label for p in r.phrases} for r in licence_scan.scan_licences(docs).collect()}
-    assert [label for i, _, label in texts if label not in found[i]] == []
+    named = set(licence_scan.PHRASES.values())
+    assert [(label, found[i]) for i, _, label in texts if label not in found[i] or len(found[i] - named - {label})] == []
 
 
 def test_quality_counts_and_verdicts(spark):
