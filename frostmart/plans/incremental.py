@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from frostmart.functions.numbers import as_double, exact_mean, money_sum
 from frostmart.plans.marts import join_weather, mart_daily_store_weather
-from frostmart.plans.warehouse import MART_CUSTOMERS, MART_DAILY, MART_FLAVOR
+from frostmart.plans.staging import stage_sales, stage_weather
+from frostmart.plans.warehouse import MART_CUSTOMERS, MART_DAILY, MART_FLAVOR, STG_SALES, STG_WEATHER
 from frostmart.sources.catalog import NO_VALUE, WHOLE, Publication, Warehouse
 
 DAYS = "diario.dias"
@@ -77,6 +78,13 @@ def customer_mart(days: DataFrame) -> DataFrame:
     )
 
 
+def refresh_from_exports(wh: Warehouse, historico: DataFrame, recentes: DataFrame, weather: DataFrame) -> DataFrame:
+    """Stage both sales exports and raw weather, then `refresh_marts`."""
+    with wh.publication() as new:
+        staged = new.write(stage_sales(historico, recentes), STG_SALES), new.write(stage_weather(weather), STG_WEATHER)
+    return refresh_marts(wh, *staged)
+
+
 def refresh_marts(wh: Warehouse, sales: DataFrame, weather: DataFrame) -> DataFrame:
     """Refresh the three marts from staged sales and weather; reports every day of the daily mart.
 
