@@ -40,25 +40,33 @@ def write_archives(pages: DataFrame, path: str) -> None:
     first, and only digests found twice or more are joined back. Payloads are
     not shuffled unless there are very many of these.
     """
-    # Written first: the number of a row must be the same wherever it is used.
-    records = written(
-        pages.select(
-            "page_id",
-            F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
-            F.coalesce("html", F.lit("")).alias("html"),
-            F.monotonically_increasing_id().alias("row"),
-            payload_digest(F.coalesce("html", F.lit(""))).alias("digest"),
-        ),
-        "page-records",
-    )
-    first = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row")
-    originals = written(
-        records.groupBy("digest").agg(F.min(first).alias("first"), F.count("*").alias("pages")).where("pages > 1").drop("pages"),
+    records = pages.select(
+        "page_id",
+        F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
+        F.coalesce("html", F.lit("")).alias("html"),
+        payload_digest(F.coalesce("html", F.lit(""))).alias("digest"),
+    ).withColumn("row", F.xxhash64("page_id", "url", "digest"))
+    # `copies` are rows equal in everything, which have the same number.
+    first = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row", "copies")
+    repeated = written(
+        records.groupBy("digest", "page_id", "row").agg(F.count("*").alias("copies"))
+        .groupBy("digest").agg(F.min(first).alias("first"), F.sum("copies").alias("pages"))
+        .where("pages > 1").select("digest", "first"),
         "repeated-payloads",
     )
+    joined = records.join(sized(repeated), "digest", "left")
     revisits = F.coalesce(F.col("row") != F.col("first.row"), F.lit(False))
+    resolved = joined.select(_record(revisits).alias("value"))
+    if not repeated.where("first.copies > 1").isEmpty():
+        copied = F.coalesce(~revisits & (F.col("first.copies") > 1), F.lit(False))
+        response = joined.where(copied).dropDuplicates(["digest"])
+        others = response.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("first.copies") - 1)))
+        resolved = (
+            joined.where(~copied).select(_record(revisits).alias("value"))
+            .union(response.select(_record(F.lit(False)).alias("value")))
+            .union(others.withColumn("row", F.xxhash64("row", "copy")).select(_record(F.lit(True)).alias("value")))
+        )
     size, rows = pages.agg(F.sum(F.octet_length("html")), F.count("*")).first()
-    resolved = records.join(sized(originals), "digest", "left").select(_record(revisits).alias("value"))
     resolved.write.option("lineSep", _END).option(
         "maxRecordsPerFile", max(1, int(ARCHIVE_BYTES * rows / max(size or 0, 1)))
     ).text(path)
