@@ -7,14 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostmart.functions.text import column_named
+
 
 def dedup_exact(df: DataFrame) -> DataFrame:
     """Rows equal in every column collapse to one; NULLs compare equal.
 
-    Spark aggregates map-side first, so a row repeated millions of times is
-    reduced to one copy per input partition before the shuffle.
+    Rows are dealt out by their whole content first. A task then holds the
+    distinct rows of one shuffle partition, whose size Spark bounds, and never
+    those of a whole input split. All copies of a row meet in one task, which
+    keeps a single one of them in memory.
     """
-    return df.distinct()
+    return df.repartition(*map(column_named, df.columns)).distinct()
 
 
 def concat_by_name(dfs: Sequence[DataFrame], allow_missing: bool = True) -> DataFrame:

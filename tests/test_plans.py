@@ -7,6 +7,7 @@ import pytest
 
 from frostmart.jobs import sales, weather
 from frostmart.jobs.common import customer_mart, daily_mart, flavor_mart, staged_sales
+from frostmart.operators.sets import dedup_exact
 from tests.compare import diff
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
@@ -44,6 +45,15 @@ def test_marts_have_no_window_over_sales(spark, small):
         assert "Window" not in plan(df)
 
 
+def test_repeats_are_gathered_after_the_shuffle(spark):
+    """No task holds the distinct rows of a whole input split."""
+    rows = spark.createDataFrame([("a", None), ("a", None), (None, "a"), ("b", "a")], "`x.y` string, z string")
+    unique = dedup_exact(rows)
+    below_the_shuffle = plan(unique).rpartition("Exchange")[2]
+    assert "Aggregate" not in below_the_shuffle
+    assert sorted(map(str, map(tuple, unique.collect()))) == ["('a', None)", "('b', 'a')", "(None, 'a')"]
+
+
 def test_run_filter_is_pushed_to_the_scan(spark, small):
     text = plan(weather.geocode_cities_job(spark, small))
     assert "PushedFilters: [IsNotNull(execucao), EqualTo(execucao,3)]" in text
