@@ -74,29 +74,27 @@ def mart_daily_store_weather(
     average ticket, with the day's weather and band. Days without sales have
     no row; suspicious units are included.
     """
-    slim = sales.select(
-        "data_venda", "loja_id", "cidade", "cliente_id", "unidades_vendidas", "receita_brl"
-    )
-    w = weather.select(
-        F.col("cidade").alias("_w_cidade"), F.col("data").alias("_w_data"), *WEATHER_VALUES
-    )
-    cond = (F.col("cidade") == F.col("_w_cidade")) & (F.col("data_venda") == F.col("_w_data"))
-    joined = slim.join(w, cond, "left")
-    grouped = joined.groupBy(*DAILY_KEYS).agg(
-        F.count(F.lit(1)).alias("qtd_transacoes"),
+    sold = sales.groupBy("data_venda", "loja_id", "cidade").agg(
+        F.count(F.lit(1)).alias("_vendas"),
         F.countDistinct("cliente_id").alias("clientes_distintos"),
-        F.sum("unidades_vendidas").cast("bigint").alias("unidades_vendidas"),
+        F.sum("unidades_vendidas").alias("_unidades"),
         money_sum(F.col("receita_brl")).alias("_receita"),
         F.count("receita_brl").alias("_n_receita"),
     )
-    return grouped.select(
+    # Sales are summed up before they meet the weather; each repeat of a weather row counts them once more.
+    w = weather.groupBy(F.col("cidade").alias("_w_cidade"), F.col("data").alias("_w_data"), *WEATHER_VALUES).agg(
+        F.count(F.lit(1)).alias("_vezes")
+    )
+    cond = (F.col("cidade") == F.col("_w_cidade")) & (F.col("data_venda") == F.col("_w_data"))
+    times = F.coalesce("_vezes", F.lit(1))
+    return sold.join(w, cond, "left").select(
         "data_venda",
         "loja_id",
         "cidade",
-        F.col("qtd_transacoes").cast("bigint").alias("qtd_transacoes"),
+        (F.col("_vendas") * times).cast("bigint").alias("qtd_transacoes"),
         F.col("clientes_distintos").cast("bigint").alias("clientes_distintos"),
-        "unidades_vendidas",
-        as_double(F.col("_receita")).alias("receita_total_brl"),
+        (F.col("_unidades") * times).cast("bigint").alias("unidades_vendidas"),
+        as_double(F.col("_receita") * times).alias("receita_total_brl"),
         exact_mean(F.col("_receita"), F.col("_n_receita")).alias("ticket_medio_brl"),
         *WEATHER_VALUES,
         temperature_band(F.col("temp_max_c"), edges, labels).alias("faixa_temperatura"),

@@ -54,6 +54,11 @@ def test_repeats_are_gathered_after_the_shuffle(spark):
     assert sorted(map(str, map(tuple, unique.collect()))) == ["('a', None)", "('b', 'a')", "(None, 'a')"]
 
 
+def test_daily_sales_are_summed_before_they_meet_the_weather(spark, small):
+    above_the_join = plan(daily_mart(spark, small)).partition("BroadcastHashJoin")[0]
+    assert "Aggregate" not in above_the_join
+
+
 def test_run_filter_is_pushed_to_the_scan(spark, small):
     text = plan(weather.geocode_cities_job(spark, small))
     assert "PushedFilters: [IsNotNull(execucao), EqualTo(execucao,3)]" in text
