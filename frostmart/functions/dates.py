@@ -53,7 +53,7 @@ def _parse(c: Column, shape: str, on_error: str) -> Column:
         raise ValueError(f"on_error must be 'fail' or 'null', not {on_error!r}")
     pattern = ISO_PATTERN if shape == "iso" else DAY_FIRST_PATTERN
     message = F.concat(F.lit(f"invalid date for pattern {pattern}: "), c)
-    return F.when(parsed.isNotNull(), parsed).otherwise(F.raise_error(message).cast("date"))
+    return F.coalesce(parsed, F.raise_error(message).cast("date"))
 
 
 def parse_mixed_date(c: Column, on_error: str = "fail") -> Column:

@@ -16,9 +16,11 @@ def dedup_exact(df: DataFrame) -> DataFrame:
     Rows are dealt out by their whole content first. A task then holds the
     distinct rows of one shuffle partition, whose size Spark bounds, and never
     those of a whole input split. All copies of a row meet in one task, which
-    keeps a single one of them in memory.
+    keeps a single one of them in memory. Rows are compared as one value,
+    which is faster than with a key for each column of a wide table.
     """
-    return df.repartition(*map(column_named, df.columns)).distinct()
+    rows = df.select(F.struct(*map(column_named, df.columns)).alias("linha"))
+    return rows.repartition("linha").distinct().select("linha.*")
 
 
 def concat_by_name(dfs: Sequence[DataFrame], allow_missing: bool = True) -> DataFrame:

@@ -3,6 +3,8 @@ filters reach the scan, and results do not depend on partitioning."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from frostmart.jobs import sales, weather
@@ -54,6 +56,14 @@ def test_repeats_are_gathered_after_the_shuffle(spark):
     assert sorted(map(str, map(tuple, unique.collect()))) == ["('a', None)", "('b', 'a')", "(None, 'a')"]
 
 
+def test_rows_are_compared_as_one_value(spark):
+    """A key per column takes about twice the time on wide tables."""
+    unique = dedup_exact(spark.createDataFrame([("a", None, 1)], "x string, y string, z int"))
+    keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan(unique))
+    assert keys and not any("," in key for key in keys)
+    assert unique.dtypes == [("x", "string"), ("y", "string"), ("z", "int")]
+
+
 def test_daily_sales_are_summed_before_they_meet_the_weather(spark, small):
     above_the_join = plan(daily_mart(spark, small)).partition("BroadcastHashJoin")[0]
     assert "Aggregate" not in above_the_join
