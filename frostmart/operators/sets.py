@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostmart.functions.text import column_named
+from frostmart.session import checkpointed
+
+#: Most repeated row hashes that are sent to every task, about 100 MB.
+MOST_REPEATED = 4_000_000
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:
@@ -23,6 +27,25 @@ def dedup_exact(df: DataFrame) -> DataFrame:
     return rows.repartition("linha").distinct().select("linha.*")
 
 
+def dedup_rare_repeats(df: DataFrame, most_repeated: int = MOST_REPEATED) -> DataFrame:
+    """The rows of `dedup_exact`, with little to shuffle where few rows have copies.
+
+    Finds the hashes that several rows share, which runs at once. Only rows
+    with such a hash are then compared whole, so different rows with equal
+    hashes all stay. With more than `most_repeated` of these hashes, all rows
+    are compared. Reads `df` three times, so it should come from files.
+    """
+    # Forty bits tell most rows apart and leave less to shuffle than all 64.
+    row_hash = F.shiftrightunsigned(F.xxhash64(*map(column_named, df.columns)), 24)
+    hashes = df.select(row_hash.alias("_hash")).repartition("_hash")
+    repeated = checkpointed(hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash"))
+    if repeated.count() > most_repeated:
+        return dedup_exact(df)
+    has_copy = row_hash == repeated["_hash"]
+    alone, copied = (df.join(F.broadcast(repeated), has_copy, how) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(dedup_exact(copied))
+
+
 def concat_by_name(dfs: Sequence[DataFrame], allow_missing: bool = True) -> DataFrame:
     """Append frames by column name, keeping duplicates.
 

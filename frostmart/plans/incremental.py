@@ -5,7 +5,8 @@ days changed since the last refresh: late sales, corrected weather and removed
 rows alike. Only these days are computed and written; files of other days stay
 as they are. The daily mart is kept in one part per day. The flavour and
 customer marts span all days, so their sums are kept per day too, and the
-marts are added up from these.
+marts are added up from these. The daily mart is added up from the customers'
+sums as well, so that sales are shuffled once.
 """
 
 from __future__ import annotations
@@ -13,17 +14,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostmart.config import RECENT_TO_CANONICAL
 from frostmart.functions.numbers import as_double, exact_mean, money_sum
-from frostmart.plans.marts import join_weather, mart_daily_store_weather
-from frostmart.plans.staging import stage_sales, stage_weather
+from frostmart.operators.sets import concat_by_name, dedup_rare_repeats
+from frostmart.plans.marts import join_weather, store_days_with_weather
+from frostmart.plans.staging import canonical_sales, stage_weather, type_sales
 from frostmart.plans.warehouse import MART_CUSTOMERS, MART_DAILY, MART_FLAVOR, STG_SALES, STG_WEATHER
 from frostmart.sources.catalog import NO_VALUE, WHOLE, Publication, Warehouse
 
 DAYS = "diario.dias"
 FLAVOR_DAYS = "diario.sabor"
-CUSTOMER_DAYS = "diario.clientes"
+CUSTOMER_DAYS = "diario.compras"
 CHANGES = "diario.mudancas"
 
+#: Sales for which each day's customers are dealt out to one more task.
+SALES_PER_SLICE = 20_000_000
+
 # Stands in for a missing store and sorts after every real one.
 _NO_STORE = "\U0010ffff"
 
@@ -57,16 +63,31 @@ def flavor_mart(days: DataFrame) -> DataFrame:
     )
 
 
-def customer_days(sales: DataFrame) -> DataFrame:
-    """Purchases, exact revenue and least name per day, customer and store."""
-    return sales.where("cliente_id is not null").groupBy("data_venda", "cliente_id", "loja_id").agg(
-        F.min("nome_cliente").alias("nome"), F.count("*").alias("compras"),
+def customer_days(sales: DataFrame, slices: int = 1) -> DataFrame:
+    """Purchases, units, exact revenue and least name per day, store, city and customer; a null customer is one too.
+
+    The rows of a day come together in as many tasks as there are `slices`.
+    """
+    slim = sales.select(
+        "data_venda", "loja_id", "cidade", "cliente_id", "nome_cliente", "unidades_vendidas", "receita_brl",
+        F.pmod(F.xxhash64("cliente_id"), F.lit(slices)).alias("fatia"),
+    )
+    return slim.repartition("data_venda", "fatia").groupBy("data_venda", "fatia", "loja_id", "cidade", "cliente_id").agg(
+        F.min("nome_cliente").alias("nome"), F.count("*").alias("compras"), F.sum("unidades_vendidas").alias("unidades"),
         money_sum(F.col("receita_brl")).alias("receita"), F.count("receita_brl").alias("com_receita"),
+    ).drop("fatia")
+
+
+def daily_mart(days: DataFrame, weather: DataFrame) -> DataFrame:
+    sold = days.groupBy("data_venda", "loja_id", "cidade").agg(
+        F.sum("compras").alias("_vendas"), F.count("cliente_id").alias("clientes_distintos"),
+        F.sum("unidades").alias("_unidades"), F.sum("receita").alias("_receita"), F.sum("com_receita").alias("_n_receita"),
     )
+    return store_days_with_weather(sold, weather)
 
 
 def customer_mart(days: DataFrame) -> DataFrame:
-    stores = days.groupBy("cliente_id", F.coalesce("loja_id", F.lit(_NO_STORE)).alias("loja")).agg(
+    stores = days.where("cliente_id is not null").groupBy("cliente_id", F.coalesce("loja_id", F.lit(_NO_STORE)).alias("loja")).agg(
         F.min("nome").alias("nome"), *[F.sum(c).alias(c) for c in ("compras", "receita", "com_receita")]
     )
     return stores.groupBy("cliente_id").agg(
@@ -80,8 +101,10 @@ def customer_mart(days: DataFrame) -> DataFrame:
 
 def refresh_from_exports(wh: Warehouse, historico: DataFrame, recentes: DataFrame, weather: DataFrame) -> DataFrame:
     """Stage both sales exports and raw weather, then `refresh_marts`."""
+    sources = canonical_sales(historico), canonical_sales(recentes, RECENT_TO_CANONICAL)
+    sales = type_sales(concat_by_name([dedup_rare_repeats(source) for source in sources], allow_missing=False))
     with wh.publication() as new:
-        staged = new.write(stage_sales(historico, recentes), STG_SALES), new.write(stage_weather(weather), STG_WEATHER)
+        staged = new.write(sales, STG_SALES), new.write(stage_weather(weather), STG_WEATHER)
     return refresh_marts(wh, *staged)
 
 
@@ -96,16 +119,18 @@ def refresh_marts(wh: Warehouse, sales: DataFrame, weather: DataFrame) -> DataFr
     with wh.publication() as new:
         kept = new.tables.get(wh.qualified(MART_DAILY), {"parts": {}})["parts"]
         # Marts of a full refresh have no parts by day, so all days are computed then.
-        known = wh.qualified(DAYS) in new.tables and WHOLE not in kept
+        known = wh.qualified(CUSTOMER_DAYS) in new.tables and WHOLE not in kept
         old_mart = new.table(MART_DAILY) if wh.qualified(MART_DAILY) in new.tables else None
         old_days = new.table(DAYS) if known else None
         days = new.write(day_fingerprints(sales, weather), DAYS)
         changed = _changed_days(old_days, days) if known else None
         if changed != []:
             touched, its_weather = _only(sales, "data_venda", changed), _only(weather, "data", changed)
-            _write_days(new, mart_daily_store_weather(touched, its_weather), MART_DAILY, changed)
+            bought = customer_days(touched, 1 + sales.count() // SALES_PER_SLICE)
+            customers = new.write(bought, CUSTOMER_DAYS, parts_by="data_venda", replaced=changed)
+            _write_days(new, daily_mart(_only(customers, "data_venda", changed), its_weather), MART_DAILY, changed)
             new.write(flavor_mart(_write_days(new, flavor_days(touched, its_weather), FLAVOR_DAYS, changed)), MART_FLAVOR)
-            new.write(customer_mart(_write_days(new, customer_days(touched), CUSTOMER_DAYS, changed)), MART_CUSTOMERS)
+            new.write(customer_mart(customers), MART_CUSTOMERS)
         after = new.table(MART_DAILY)
         return new.write(compare_days(after.limit(0) if old_mart is None else old_mart, after), CHANGES)
 

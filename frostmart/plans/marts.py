@@ -81,7 +81,17 @@ def mart_daily_store_weather(
         money_sum(F.col("receita_brl")).alias("_receita"),
         F.count("receita_brl").alias("_n_receita"),
     )
-    # Sales are summed up before they meet the weather; each repeat of a weather row counts them once more.
+    return store_days_with_weather(sold, weather, edges, labels)
+
+
+def store_days_with_weather(
+    sold: DataFrame,
+    weather: DataFrame,
+    edges: Sequence[float] = TEMPERATURE_EDGES,
+    labels: Sequence[str] = TEMPERATURE_LABELS,
+) -> DataFrame:
+    """The daily mart from sales summed up per date, store and city."""
+    # Each repeat of a weather row counts the sales once more.
     w = weather.groupBy(F.col("cidade").alias("_w_cidade"), F.col("data").alias("_w_data"), *WEATHER_VALUES).agg(
         F.count(F.lit(1)).alias("_vezes")
     )

@@ -9,7 +9,7 @@ import pytest
 
 from frostmart.jobs import sales, weather
 from frostmart.jobs.common import customer_mart, daily_mart, flavor_mart, staged_sales
-from frostmart.operators.sets import dedup_exact
+from frostmart.operators.sets import dedup_exact, dedup_rare_repeats
 from tests.compare import diff
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
@@ -56,6 +56,21 @@ def test_repeats_are_gathered_after_the_shuffle(spark):
     assert sorted(map(str, map(tuple, unique.collect()))) == ["('a', None)", "('b', 'a')", "(None, 'a')"]
 
 
+@pytest.mark.parametrize("most_repeated", [0, 100])
+def test_rare_repeats_are_removed_like_all_others(spark, most_repeated):
+    rows = [("a", None), ("a", None), (None, "a"), (None, None), (None, None), ("b", "c"), ("b", "c"), ("b", "c"), ("c", "b")]
+    df = spark.createDataFrame(rows, "x string, `y z` string")
+    unique = dedup_rare_repeats(df, most_repeated)
+    assert unique.columns == df.columns
+    assert sorted(map(str, unique.collect())) == sorted(map(str, dedup_exact(df).collect()))
+
+
+def test_sales_without_copies_are_not_shuffled(spark, small):
+    raw = spark.read.parquet(f"{small}/vendas_historico.parquet")
+    alone = plan(dedup_rare_repeats(raw)).partition("Aggregate")[0]
+    assert "LeftAnti" in alone and "Exchange hashpartitioning" not in alone
+
+
 def test_rows_are_compared_as_one_value(spark):
     """A key per column takes about twice the time on wide tables."""
     unique = dedup_exact(spark.createDataFrame([("a", None, 1)], "x string, y string, z int"))
