@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from frostmart.jobs import sales, weather
+from frostmart.jobs import ingest, sales, weather
 from frostmart.jobs.common import customer_mart, daily_mart, flavor_mart, staged_sales
 from frostmart.operators.sets import dedup_exact, dedup_rare_repeats
 from tests.compare import diff
@@ -56,6 +56,14 @@ def test_repeats_are_gathered_after_the_shuffle(spark):
     assert sorted(map(str, map(tuple, unique.collect()))) == ["('a', None)", "('b', 'a')", "(None, 'a')"]
 
 
+@pytest.mark.parametrize("build", [
+    ingest.dedup_reconciliation_job,
+])
+def test_no_task_gathers_the_distinct_sales_of_its_input(spark, small, build):
+    scans = [part.partition("FileScan")[0] for part in plan(build(spark, small)).split("Exchange") if "FileScan" in part]
+    assert scans and not any(re.search(r"Aggregate\(keys=\[\w", part) for part in scans)
+
+
 @pytest.mark.parametrize("most_repeated", [0, 100])
 def test_rare_repeats_are_removed_like_all_others(spark, most_repeated):
     rows = [("a", None), ("a", None), (None, "a"), (None, None), (None, None), ("b", "c"), ("b", "c"), ("b", "c"), ("c", "b")]
