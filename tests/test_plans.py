@@ -67,6 +67,7 @@ def test_repeats_are_gathered_after_the_shuffle(spark):
     sales.store_calendar_grid,
     sales.store_city_conflicts,
     customer_mart,
+    staged_sales,
 ])
 def test_no_task_gathers_the_distinct_sales_of_its_input(spark, small, build):
     scans = [part.partition("FileScan")[0] for part in plan(build(spark, small)).split("Exchange") if "FileScan" in part]
